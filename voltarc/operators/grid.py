@@ -57,8 +57,8 @@ def day_instants(days: DataFrame, steps: list[int]) -> DataFrame:
     first = base + F.pmod(-base, F.col("step"))
     last = base + F.lit(3599)
     gen = hours.repartition(max(1, len(steps) * 24), "load_day", "step", "hour").where(first <= last)
-    return gen.select(
-        "step", F.explode(F.sequence(first, last, F.col("step").cast("bigint"))).cast("int").alias("time")
+    return gen.select("step", F.explode(F.sequence(first, last, F.col("step").cast("bigint"))).alias("_t")).select(
+        "step", F.col("_t").cast("int").alias("time")
     )
 
 
@@ -67,9 +67,8 @@ def signal_time_grid(signals: DataFrame, day: date, step: int) -> DataFrame:
     start = day_seconds(day)
     points = SECONDS_PER_DAY // step
     spread = spread_for(signals, points)
-    return spread.withColumn(
-        "time", F.explode(F.sequence(F.lit(start), F.lit(start + (points - 1) * step), F.lit(step))).cast("int")
-    )
+    instants = F.explode(F.sequence(F.lit(start), F.lit(start + (points - 1) * step), F.lit(step)))
+    return spread.select("*", instants.alias("_t")).withColumn("time", F.col("_t").cast("int")).drop("_t")
 
 
 def dense_ordinal(df: DataFrame, order_col: str, name: str = "ordinal") -> DataFrame:
@@ -141,11 +140,9 @@ def stride_sample(signals: DataFrame, day: date, stride: int = 5) -> DataFrame:
 def hourly_pages(keys: DataFrame) -> DataFrame:
     """The 24 hour starts of each distinct (sub_sys, load_day) as ``time_page``."""
     k = keys.select("sub_sys", "load_day").distinct()
-    return k.select(
-        "sub_sys", "load_day",
-        (day_start_seconds("load_day") + F.explode(F.sequence(F.lit(0), F.lit(23))) * F.lit(3600))
-        .cast("int")
-        .alias("time_page"),
+    hours = k.select("sub_sys", "load_day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_h"))
+    return hours.select(
+        "sub_sys", "load_day", (day_start_seconds("load_day") + F.col("_h") * F.lit(3600)).cast("int").alias("time_page")
     )
 
 

@@ -3,11 +3,11 @@
 Plain Parquet folders have no transactions, so "replace the load of these
 days" is built from Spark's own write modes:
 
-1. the leaves the loaded days already hold are listed (file listing only);
+1. the files of the leaves the loaded days already hold are listed (a
+   directory listing of those leaves only; no file is read);
 2. the new rows are written with dynamic partition overwrite, which replaces
-   exactly the leaves that receive rows, while an ``Observation`` collects the
-   set of leaves written in the same pass;
-3. leaves listed in step 1 that received no rows are overwritten with an
+   exactly the leaves that receive rows, each with new file names;
+3. leaves listed in step 1 that received no new files are overwritten with an
    empty file, so no stale rows of a replaced load survive.
 
 Rows are range-partitioned on the partition columns plus a clustering column
@@ -18,14 +18,12 @@ many, and each file covers a contiguous slice of time.
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ..profiles import ARCHIVE_ZSTD_LEVEL
@@ -50,13 +48,16 @@ def _leaf_of(path: str, partitions: list[str]) -> tuple | None:
     return tuple(_value(p, found[p]) for p in partitions)
 
 
-def existing_leaves(
+def leaf_files(
     spark: SparkSession, table: str, partitions: list[str], keys: Iterable[tuple[int, date]]
-) -> set[tuple]:
-    """Leaves of ``table`` whose (sub_sys, load_day) is among ``keys``; lists files, reads no rows."""
+) -> dict[tuple, set[str]]:
+    """Files of the leaves of ``table`` whose (sub_sys, load_day) is among ``keys``.
+
+    Only directory listings of the matching leaves are made; no file is opened.
+    """
     keys = set(keys)
     if not keys:
-        return set()
+        return {}
     subs = ",".join(sorted({str(s) for s, _ in keys}))
     days = ",".join(sorted({d.isoformat() for _, d in keys}))
     parts = []
@@ -71,13 +72,19 @@ def existing_leaves(
     try:
         files = spark.read.format("parquet").option("basePath", table).load(pattern).inputFiles()
     except AnalysisException:
-        return set()
-    leaves = set()
+        return {}
+    found: dict[tuple, set[str]] = {}
+    s_at, d_at = partitions.index("sub_sys"), partitions.index("load_day")
     for f in files:
         leaf = _leaf_of(f, partitions)
-        if leaf is not None and (leaf[partitions.index("sub_sys")], leaf[partitions.index("load_day")]) in keys:
-            leaves.add(leaf)
-    return leaves
+        if leaf is not None and (leaf[s_at], leaf[d_at]) in keys:
+            found.setdefault(leaf, set()).add(f)
+    return found
+
+
+def existing_leaves(spark: SparkSession, table: str, partitions: list[str], keys: Iterable[tuple[int, date]]) -> set[tuple]:
+    """Leaves of ``table`` that hold files for the given (sub_sys, load_day) keys."""
+    return set(leaf_files(spark, table, partitions, keys))
 
 
 def leaf_path(table: str, partitions: list[str], leaf: tuple) -> str:
@@ -122,16 +129,10 @@ def write_partitioned(
     """
     spark = df.sparkSession
     replaced_keys = set(replaced_keys)
-    before = existing_leaves(spark, table, partitions, replaced_keys) if mode == "replace" else set()
-    obs = None
-    observed = df
-    if mode != "ignore":
-        # The leaves written are collected during the write itself; their number
-        # is bounded by days x subsystems x months, not by the rows.
-        obs = Observation(f"leaves_{uuid.uuid4().hex[:8]}")
-        observed = df.observe(obs, F.collect_set(F.struct(*partitions)).alias("leaves"))
+    listed_keys = replaced_keys | set(required_keys)
+    before = leaf_files(spark, table, partitions, listed_keys) if mode == "replace" else {}
     order = list(partitions) + ([cluster_by] if cluster_by and cluster_by in df.columns else [])
-    laid_out = observed.repartitionByRange(*order).sortWithinPartitions(*order)
+    laid_out = df.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = zstd_writer(laid_out).partitionBy(*partitions)
     if mode == "replace":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -140,10 +141,15 @@ def write_partitioned(
     else:
         raise ValueError(f"unknown write mode {mode!r}")
     writer.parquet(table)
-    written = {tuple(r[p] for p in partitions) for r in (obs.get.get("leaves") or [])} if obs else set()
-    stale = before - written
-    if required_keys and partitions == ["sub_sys", "load_day"]:
-        stale |= {k for k in set(required_keys) if k not in written}
+    if mode != "replace":
+        return set()
+    # Dynamic overwrite gives every written leaf new file names, so new names mark the leaves written.
+    after = leaf_files(spark, table, partitions, listed_keys)
+    written = {leaf for leaf, files in after.items() if files - before.get(leaf, set())}
+    stale = {leaf for leaf in before if leaf[partitions.index("sub_sys")] is not None and leaf not in written
+             and (leaf[partitions.index("sub_sys")], leaf[partitions.index("load_day")]) in replaced_keys}
+    if partitions == ["sub_sys", "load_day"]:
+        stale |= {k for k in set(required_keys) if k not in written and k not in after}
     write_empty_leaves(spark, table, partitions, stale, data_schema_of(df, partitions))
     return written
 
