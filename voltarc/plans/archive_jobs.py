@@ -301,3 +301,18 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     return run_day(spark, read_table(spark, folder, "analog_event"), read_table(spark, folder, "discrete_event"),
                    root, SAMPLE_DAY)
 
+
+
+DAILY_RUN_SQL = f"""
+WITH a AS (SELECT {_A}, {_PAD} AS kks_id_signal, sub_sys FROM analog_event
+           WHERE load_day = DATE '2025-10-27' AND sub_sys IN (10, 80) AND {_FITS}),
+d AS (SELECT {_NARROW}, {_PAD} AS kks_id_signal, sub_sys FROM discrete_event
+      WHERE load_day = DATE '2025-10-27' AND sub_sys IN (16, 85) AND {_FITS} AND {_DISCRETE_FIT}),
+staged AS (SELECT sub_sys, count(*) AS n FROM a GROUP BY sub_sys UNION ALL SELECT sub_sys, count(*) FROM d GROUP BY sub_sys),
+archived AS (SELECT sub_sys, count(*) AS n FROM (SELECT DISTINCT * FROM a) t WHERE {_IN} GROUP BY sub_sys
+             UNION ALL SELECT sub_sys, count(*) FROM (SELECT DISTINCT * FROM d) t WHERE {_IN} GROUP BY sub_sys)
+SELECT CAST(s.sub_sys AS INTEGER) AS sub_sys, DATE '2025-10-27' AS load_day,
+       CAST(coalesce(st.n, 0) AS BIGINT) AS staged_rows, CAST(coalesce(ar.n, 0) AS BIGINT) AS archived_rows
+FROM (VALUES (10), (16), (80), (85)) s(sub_sys)
+LEFT JOIN staged st ON st.sub_sys = s.sub_sys LEFT JOIN archived ar ON ar.sub_sys = s.sub_sys
+"""
