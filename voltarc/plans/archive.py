@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -171,7 +171,7 @@ def completed_days(spark: SparkSession, archive_root: str, family: str, run_name
 def record_days(spark: SparkSession, archive_root: str, family: str, run_name: str, days: Iterable[date]) -> None:
     """Append completion records; a day is recorded only after its archive, rejects and quarantine are written."""
     attempt = uuid.uuid4().hex[:12]
-    rows = [(d, datetime.utcnow().replace(microsecond=0), attempt) for d in sorted(days)]
+    rows = [(d, datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0), attempt) for d in sorted(days)]
     if not rows:
         return
     df = spark.createDataFrame(rows, "load_day date, finished_at timestamp_ntz, attempt string")
