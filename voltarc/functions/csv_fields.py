@@ -19,8 +19,8 @@ _PLAIN = '[^,"]*'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
 # A whole line of well-formed fields.
 WELL_FORMED = f"^{_FIELD}(?:,{_FIELD})*$"
-# A comma that is followed by an even number of quotes lies outside quotes.
-SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field preceded by its separator; matched over "," + line, so every field has one.
+FIELD_WITH_SEPARATOR = f",({_FIELD})"
 
 # Field names and target types of one analog reading line, in file order.
 ANALOG_CSV_FIELDS = [
@@ -35,8 +35,8 @@ def without_line_end(line: Column) -> Column:
 
 
 def split_fields(clean: Column) -> Column:
-    """Raw field texts of a well-formed line, quotes still on."""
-    return F.split(clean, SEPARATOR, -1)
+    """Raw field texts of a well-formed line, quotes still on (linear-time extraction)."""
+    return F.regexp_extract_all(F.concat(F.lit(","), clean), F.lit(FIELD_WITH_SEPARATOR), 1)
 
 
 def field_value(raw: Column) -> Column:
@@ -46,6 +46,11 @@ def field_value(raw: Column) -> Column:
     return F.when(quoted, inner).when(raw == F.lit(""), F.lit(None).cast("string")).otherwise(raw)
 
 
+def field_values(clean: Column) -> Column:
+    """All field texts of a line as loaded, or NULL when the line is not well-formed CSV."""
+    return F.when(clean.rlike(WELL_FORMED), F.transform(split_fields(clean), field_value))
+
+
 def typed(text: Column, target: str) -> Column:
     if target == "code":
         return F.when(code_fits(text), padded_code(text))

@@ -109,10 +109,11 @@ def archive_load(
         archive_table(archive_root, family), ARCHIVE_PARTITIONS, mode, replaced_keys=keys,
     )
     side_mode = "replace" if mode == "replace" else "append"
+    # Rejects and quarantine are small by nature: one task per leaf, no sampling pass.
     write_partitioned(parts["rejected"], archive_side(archive_root, family, "rejects"), STAGE_PARTITIONS, side_mode,
-                      replaced_keys=keys)
+                      replaced_keys=keys, layout="hash")
     write_partitioned(parts["quarantined"], archive_side(archive_root, family, "quarantine"), STAGE_PARTITIONS,
-                      side_mode, replaced_keys=keys)
+                      side_mode, replaced_keys=keys, layout="hash")
     return keys
 
 

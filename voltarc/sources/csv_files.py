@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.csv_fields import (
     ANALOG_CSV_FIELDS,
-    WELL_FORMED,
-    field_value,
-    split_fields,
+    field_values,
     typed,
     value_ok,
     without_line_end,
@@ -36,24 +34,27 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its nine typed values and ``reason`` (NULL for a good line)."""
-    clean = without_line_end(F.col("line"))
-    parsed = lines.withColumn("_clean", clean).withColumn(
-        "_raw", F.when(F.col("_clean").rlike(WELL_FORMED), split_fields(F.col("_clean")))
+    """Every line with its nine typed values and ``reason`` (NULL for a good line).
+
+    Fields are split and unquoted once, into one array, so each line's text
+    is scanned a fixed number of times and the plan stays small enough for
+    whole-stage code generation.
+    """
+    fields = lines.withColumn("_clean", without_line_end(F.col("line"))).withColumn(
+        "_f", field_values(F.col("_clean"))
     )
-    texts = {name: field_value(F.get(F.col("_raw"), i)) for i, (name, _) in enumerate(ANALOG_CSV_FIELDS)}
-    parsed = parsed.withColumns({f"_t_{n}": t for n, t in texts.items()})
+    texts = {name: F.get(F.col("_f"), i) for i, (name, _) in enumerate(ANALOG_CSV_FIELDS)}
     reason = (
         F.when(F.col("_clean") == "", F.lit("empty line"))
-        .when(F.col("_raw").isNull(), F.lit("malformed quoting"))
-        .when(F.size("_raw") != len(ANALOG_CSV_FIELDS), F.concat(F.lit("expected 9 fields, found "), F.size("_raw").cast("string")))
+        .when(F.col("_f").isNull(), F.lit("malformed quoting"))
+        .when(F.size("_f") != len(ANALOG_CSV_FIELDS),
+              F.concat(F.lit(f"expected {len(ANALOG_CSV_FIELDS)} fields, found "), F.size("_f").cast("string")))
     )
     for name, target in ANALOG_CSV_FIELDS:
         msg = f"{name} too long" if target == "code" else f"{name} is not {target}"
-        reason = reason.when(~value_ok(F.col(f"_t_{name}"), target), F.lit(msg))
-    parsed = parsed.withColumn("reason", reason)
-    values = [typed(F.col(f"_t_{n}"), t).alias(n) for n, t in ANALOG_CSV_FIELDS]
-    return parsed.select("file_name", "line_no", "line", *values, "reason")
+        reason = reason.when(~value_ok(texts[name], target), F.lit(msg))
+    values = [typed(texts[n], t).alias(n) for n, t in ANALOG_CSV_FIELDS]
+    return fields.select("file_name", "line_no", "line", *values, reason.alias("reason"))
 
 
 VALUE_COLUMNS = ["file_name", "line_no"] + [n for n, _ in ANALOG_CSV_FIELDS]

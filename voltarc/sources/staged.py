@@ -72,7 +72,8 @@ def write_stage(
 def write_quarantine(df: DataFrame, root: str, family: str, kind: str, run_keys: Iterable[tuple[int, date]]) -> None:
     """Rows set aside by a staging run, replaced per run key like the staged tables."""
     keys = set(run_keys)
-    write_partitioned(df, quarantine_kind(root, family, kind), STAGE_PARTITIONS, "replace", replaced_keys=keys)
+    write_partitioned(df, quarantine_kind(root, family, kind), STAGE_PARTITIONS, "replace", replaced_keys=keys,
+                      layout="hash")
 
 
 def empty_typed_table(spark: SparkSession, schema: StructType, target: str) -> None:

@@ -117,12 +117,16 @@ def write_partitioned(
     replaced_keys: Iterable[tuple[int, date]] = (),
     required_keys: Iterable[tuple[int, date]] = (),
     cluster_by: str | None = "time",
+    layout: str = "range",
 ) -> set[tuple]:
     """Write ``df`` under ``table`` partitioned by ``partitions``; returns the leaves written.
 
     ``mode``: ``replace`` (the loads named by ``replaced_keys`` end up holding
     exactly ``df``'s rows), ``append`` (add rows, touch nothing else) or
     ``ignore`` (write only if ``table`` does not exist yet).
+    ``layout``: ``range`` splits rows by partition columns and ``cluster_by``
+    (balanced tasks, time-sliced files; costs a sampling pass), ``hash``
+    groups each leaf into one task (for small side tables).
     ``required_keys``: (sub_sys, load_day) pairs that must exist afterwards,
     as an empty leaf when they receive no rows (for tables keyed by those two
     columns only).
@@ -132,7 +136,10 @@ def write_partitioned(
     listed_keys = replaced_keys | set(required_keys)
     before = leaf_files(spark, table, partitions, listed_keys) if mode == "replace" else {}
     order = list(partitions) + ([cluster_by] if cluster_by and cluster_by in df.columns else [])
-    laid_out = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    if layout == "range":
+        laid_out = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    else:
+        laid_out = df.repartition(*partitions).sortWithinPartitions(*order)
     writer = zstd_writer(laid_out).partitionBy(*partitions)
     if mode == "replace":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
