@@ -232,3 +232,37 @@ def empty_typed_table(spark: SparkSession, folder: str) -> DataFrame:
         declare_empty(spark, schema, target)
     return spark.read.schema(ANALOG_READING).parquet(target)
 
+
+
+def staging_atomic_commit(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every subsystem-10 load day's event, state and page tables together, twice.
+
+    Returns, per published day, the committed version and the rows a reader
+    sees in each of the three tables through it.
+    """
+    from ..schemas import PAGE_INDEX
+    from . import publish
+
+    root = new_run_folder(spark, "staging_atomic_commit")
+    events = read_table(spark, folder, "analog_event").where(F.col("sub_sys") == 10)
+    keys = run_keys_of(events)
+    good, _bad = stg.split_by_code(events)
+    tables = {
+        EVENT: good,
+        STATE: stg.event_to_state(good),
+        "pages": stg.distinct_time_pages(good).select("time_page", "sub_sys", "load_day"),
+    }
+    for _ in range(2):
+        publish.publish(tables, root, keys)
+
+    def rows_of(kind, schema, name):
+        return publish.read_published(spark, root, kind, schema).groupBy("sub_sys", "load_day").agg(
+            F.count("*").cast("bigint").alias(name)
+        )
+
+    out = publish.current_versions(spark, root)
+    for kind, schema, name in ((EVENT, ANALOG_EVENT, "event_rows"), (STATE, ANALOG_STATE, "state_rows"),
+                               ("pages", PAGE_INDEX, "page_rows")):
+        out = out.join(rows_of(kind, schema, name), ["sub_sys", "load_day"], "left")
+    return out.select("sub_sys", "load_day", "version",
+                      *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("event_rows", "state_rows", "page_rows")])
