@@ -23,7 +23,7 @@ from ..session import small_side
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """(file_name, line_no, line) of every line of the CSV files under ``path``."""
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
         F.split("value", "\n", -1).alias("_pieces"),
     )

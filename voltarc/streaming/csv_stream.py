@@ -33,10 +33,10 @@ def start_csv_stream(
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Start loading CSV files arriving under ``source_dir`` (``file_name=`` sub-folders allowed)."""
-    reader = spark.readStream.schema("value string, file_name string").option("wholetext", "true")
+    reader = spark.readStream.schema("value string, file_name string")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = file_lines(reader.text(source_dir))
+    lines = file_lines(reader.text(source_dir, wholetext=True))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         good, bad = csv_quarantine_load(batch)
