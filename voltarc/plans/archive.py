@@ -3,10 +3,11 @@
 Per (sub_sys, load_day) the archived rows are the distinct union of event
 rows and state rows without ``time_page``, with fixed-width codes (and, for
 the discrete family, narrowed numbers), the archive timestamp ``time_normal``
-and only rows inside the archive's range. Rows that cannot be stored go to
-``_quarantine``, merged rows outside the range to ``_rejects``; both are
-replaced per load like the archive itself, so a rerun of a day replaces that
-day everywhere and touches nothing else.
+and only rows inside the archive's range. Input rows that cannot be stored
+(reason ``quarantined``) and merged rows outside the range (reason
+``out_of_range``) go to one ``_set_aside`` table, replaced per load like the
+archive itself, so a rerun of a day replaces that day everywhere and touches
+nothing else.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ from ..sources.layout import ARCHIVE_PARTITIONS, EVENT, STAGE_PARTITIONS, STATE,
 from ..sources.staged import run_keys_of, staged_scan
 from ..sources.store import archive_read_schema, read_partitioned, write_partitioned
 
+OUT_OF_RANGE = "out_of_range"
+QUARANTINED = "quarantined"
 READING_COLUMNS = {ANALOG: ANALOG_READING_COLUMNS, DISCRETE: DISCRETE_READING_COLUMNS}
 ARCHIVE_SCHEMAS = {ANALOG: ANALOG_ARCHIVE, DISCRETE: DISCRETE_ARCHIVE}
 STAGED_SCHEMAS = {ANALOG: (ANALOG_EVENT, ANALOG_STATE), DISCRETE: (DISCRETE_EVENT, DISCRETE_STATE)}
@@ -84,7 +87,13 @@ def archive_rows(event: DataFrame, state: DataFrame, family: str, rng: ArchiveRa
     quarantined = ev_bad.select(F.lit(EVENT).alias("kind"), *cols).unionByName(
         st_bad.select(F.lit(STATE).alias("kind"), *cols)
     )
-    return {"admitted": admitted, "rejected": rejected, "quarantined": quarantined}
+    # Set-aside rows keep the input's types, so unnarrowable values are stored as they came.
+    types = dict(event.select(*cols).dtypes)
+    as_input = [F.col(c).cast(types[c]).alias(c) for c in cols]
+    set_aside = rejected.select(F.lit(OUT_OF_RANGE).alias("reason"), F.lit(None).cast("string").alias("kind"), *as_input).unionByName(
+        quarantined.select(F.lit(QUARANTINED).alias("reason"), "kind", *as_input)
+    )
+    return {"admitted": admitted, "rejected": rejected, "quarantined": quarantined, "set_aside": set_aside}
 
 
 def archive_load(
@@ -109,11 +118,9 @@ def archive_load(
         archive_table(archive_root, family), ARCHIVE_PARTITIONS, mode, replaced_keys=keys,
     )
     side_mode = "replace" if mode == "replace" else "append"
-    # Rejects and quarantine are small by nature: one task per leaf, no sampling pass.
-    write_partitioned(parts["rejected"], archive_side(archive_root, family, "rejects"), STAGE_PARTITIONS, side_mode,
+    # Set-aside rows are few by nature: one task per leaf.
+    write_partitioned(parts["set_aside"], archive_side(archive_root, family, "set_aside"), STAGE_PARTITIONS, side_mode,
                       replaced_keys=keys, layout="hash")
-    write_partitioned(parts["quarantined"], archive_side(archive_root, family, "quarantine"), STAGE_PARTITIONS,
-                      side_mode, replaced_keys=keys, layout="hash")
     return keys
 
 
@@ -170,7 +177,7 @@ def completed_days(spark: SparkSession, archive_root: str, family: str, run_name
 
 
 def record_days(spark: SparkSession, archive_root: str, family: str, run_name: str, days: Iterable[date]) -> None:
-    """Append completion records; a day is recorded only after its archive, rejects and quarantine are written."""
+    """Append completion records; a day is recorded only after its archive and set-aside rows are written."""
     attempt = uuid.uuid4().hex[:12]
     rows = [(d, datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0), attempt) for d in sorted(days)]
     if not rows:
@@ -238,8 +245,9 @@ def load_report(spark: SparkSession, archive_root: str, family: str, keys: Itera
             return spark.createDataFrame([], schema)
 
     archived = counted(read_archive_with_partitions(spark, archive_root, family), "archived_rows")
-    rejected = counted(side("rejects", "time int, sub_sys int, load_day date"), "out_of_range_rows")
-    quarantined = counted(side("quarantine", "kind string, sub_sys int, load_day date"), "quarantined_rows")
+    aside = side("set_aside", "reason string, sub_sys int, load_day date")
+    rejected = counted(aside.where(F.col("reason") == OUT_OF_RANGE), "out_of_range_rows")
+    quarantined = counted(aside.where(F.col("reason") == QUARANTINED), "quarantined_rows")
     out = key_df
     for part in (archived, rejected, quarantined):
         out = out.join(part, ["sub_sys", "load_day"], "left")

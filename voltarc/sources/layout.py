@@ -7,8 +7,9 @@ Staging: ``<root>/staging/<family>/<kind>/sub_sys=S/load_day=D`` with kind
 Archive: ``<root>/<family>/sub_sys=S/year=Y/month=M/load_day=D``. The leaf is
 the load day, not the reading's day, so a late row lands in its reading month
 but belongs to its own load: replacing one load never touches another.
-Rejected rows and run records live beside it under ``_rejects``,
-``_quarantine`` and ``_progress`` (names Spark's readers skip).
+Set-aside rows (out of range or unstorable, with a reason) and run records
+live beside it under ``_set_aside`` and ``_progress`` (names Spark's readers
+skip).
 """
 
 from __future__ import annotations

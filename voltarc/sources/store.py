@@ -10,9 +10,10 @@ days" is built from Spark's own write modes:
 3. leaves listed in step 1 that received no new files are overwritten with an
    empty file, so no stale rows of a replaced load survive.
 
-Rows are range-partitioned on the partition columns plus a clustering column
-before the write: a leaf is written by few tasks, a hot leaf is split over
-many, and each file covers a contiguous slice of time.
+Rows are rebalanced on the partition columns before the write: adaptive
+execution splits a hot leaf over several tasks and packs small leaves
+together, and every file is sorted by time, so Parquet row groups carry
+tight time ranges for pruning.
 """
 
 from __future__ import annotations
@@ -117,16 +118,19 @@ def write_partitioned(
     replaced_keys: Iterable[tuple[int, date]] = (),
     required_keys: Iterable[tuple[int, date]] = (),
     cluster_by: str | None = "time",
-    layout: str = "range",
+    layout: str = "rebalance",
 ) -> set[tuple]:
     """Write ``df`` under ``table`` partitioned by ``partitions``; returns the leaves written.
 
     ``mode``: ``replace`` (the loads named by ``replaced_keys`` end up holding
     exactly ``df``'s rows), ``append`` (add rows, touch nothing else) or
     ``ignore`` (write only if ``table`` does not exist yet).
-    ``layout``: ``range`` splits rows by partition columns and ``cluster_by``
-    (balanced tasks, time-sliced files; costs a sampling pass), ``hash``
-    groups each leaf into one task (for small side tables).
+    ``layout``: ``rebalance`` (default) hashes rows on the partition columns
+    and lets adaptive execution split large leaves over several tasks and
+    merge small ones, so file sizes follow the data without an extra pass;
+    ``range`` splits by partition columns and ``cluster_by`` into disjoint
+    time slices at the cost of a sampling pass; ``hash`` puts each leaf in one
+    task (small side tables). Files are sorted by ``cluster_by`` inside.
     ``required_keys``: (sub_sys, load_day) pairs that must exist afterwards,
     as an empty leaf when they receive no rows (for tables keyed by those two
     columns only).
@@ -138,6 +142,8 @@ def write_partitioned(
     order = list(partitions) + ([cluster_by] if cluster_by and cluster_by in df.columns else [])
     if layout == "range":
         laid_out = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    elif layout == "rebalance":
+        laid_out = df.hint("rebalance", *partitions).sortWithinPartitions(*order)
     else:
         laid_out = df.repartition(*partitions).sortWithinPartitions(*order)
     writer = zstd_writer(laid_out).partitionBy(*partitions)
