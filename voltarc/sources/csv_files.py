@@ -54,7 +54,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         msg = f"{name} too long" if target == "code" else f"{name} is not {target}"
         reason = reason.when(~value_ok(texts[name], target), F.lit(msg))
     values = [typed(texts[n], t).alias(n) for n, t in ANALOG_CSV_FIELDS]
-    return fields.select("file_name", "line_no", "line", *values, reason.alias("reason"))
+    # A one-element generator keeps later filters on ``reason`` above the parse,
+    # so each line is parsed once however many outputs read the result.
+    parsed = F.inline(F.array(F.struct(*values, reason.alias("reason"))))
+    return fields.select("file_name", "line_no", "line", parsed)
 
 
 VALUE_COLUMNS = ["file_name", "line_no"] + [n for n, _ in ANALOG_CSV_FIELDS]
