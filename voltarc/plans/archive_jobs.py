@@ -250,17 +250,24 @@ def archive_rerun_replace(spark: SparkSession, folder: str) -> DataFrame:
     return read_archive(spark, root, ANALOG)
 
 
-def dedupe_archive(spark: SparkSession, root: str, family: str = ANALOG) -> set[tuple]:
+def dedupe_archive(spark: SparkSession, root: str, family: str = ANALOG,
+                   first_day: date | None = None, last_day: date | None = None) -> set[tuple]:
     """Rewrite the archive's load days that hold repeated rows, each distinct row once.
 
-    Only dirty (sub_sys, load_day) loads are rewritten. Their distinct rows are
-    checkpointed to the shared folder first, which cuts the lineage to the files
-    about to be replaced, then written back with per-load replacement.
+    Only load days in ``[first_day, last_day]`` are examined (partition
+    pruning on ``load_day``), and only dirty (sub_sys, load_day) loads are
+    rewritten. Their distinct rows are checkpointed to the shared folder first,
+    which cuts the lineage to the files about to be replaced, then written
+    back with per-load replacement.
     """
     from ..operators.reports import doubled_loads
     from ..session import ensure_checkpoint_dir
 
     rows = read_archive(spark, root, family)
+    if first_day is not None:
+        rows = rows.where(F.col("load_day") >= F.lit(first_day))
+    if last_day is not None:
+        rows = rows.where(F.col("load_day") <= F.lit(last_day))
     dirty = doubled_loads(rows).where(F.col("repeated_rows") > 0).select("sub_sys", "load_day")
     keys = {(r.sub_sys, r.load_day) for r in dirty.collect()}
     if not keys:
