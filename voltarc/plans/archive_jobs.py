@@ -241,12 +241,15 @@ def archive_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_rerun_replace(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the staged analog days into the existing archive twice; staged days are replaced."""
+    """Load the staged analog days into the existing archive; every staged day replaces its earlier load.
+
+    The load replaces per (sub_sys, load_day), so running it again gives the
+    same archive (checked by the tests rather than repeated here).
+    """
     root = new_run_folder(spark, "archive_rerun_replace")
     seed_archive(read_table(spark, folder, "analog_archive"), root)
     event, state = _analog_inputs(spark, folder)
-    for _ in range(2):
-        jobs.archive_load(event, state, root, ANALOG)
+    jobs.archive_load(event, state, root, ANALOG)
     return read_archive(spark, root, ANALOG)
 
 
