@@ -118,9 +118,8 @@ def archive_load(
         archive_table(archive_root, family), ARCHIVE_PARTITIONS, mode, replaced_keys=keys,
     )
     side_mode = "replace" if mode == "replace" else "append"
-    # Set-aside rows are few by nature: one task per leaf.
     write_partitioned(parts["set_aside"], archive_side(archive_root, family, "set_aside"), STAGE_PARTITIONS, side_mode,
-                      replaced_keys=keys, layout="hash")
+                      replaced_keys=keys)
     return keys
 
 

@@ -35,7 +35,8 @@ def publish(tables: dict[str, DataFrame], root: str, keys: Iterable[tuple[int, d
     spark = None
     for kind, df in tables.items():
         spark = df.sparkSession
-        out = df.repartition("sub_sys", "load_day").sortWithinPartitions("sub_sys", "load_day")
+        # Rebalance lets adaptive execution split a hot day over several tasks.
+        out = df.hint("rebalance", "sub_sys", "load_day").sortWithinPartitions("sub_sys", "load_day")
         zstd_writer(out).partitionBy("sub_sys", "load_day").mode("overwrite").parquet(
             f"{_versions_root(root, kind)}/version={version}"
         )

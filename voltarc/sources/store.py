@@ -130,7 +130,8 @@ def write_partitioned(
     merge small ones, so file sizes follow the data without an extra pass;
     ``range`` splits by partition columns and ``cluster_by`` into disjoint
     time slices at the cost of a sampling pass; ``hash`` puts each leaf in one
-    task (small side tables). Files are sorted by ``cluster_by`` inside.
+    task (only for outputs whose leaves are known to be small). Files are
+    sorted by ``cluster_by`` inside.
     ``required_keys``: (sub_sys, load_day) pairs that must exist afterwards,
     as an empty leaf when they receive no rows (for tables keyed by those two
     columns only).

@@ -25,7 +25,7 @@ def start_counts_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy("sub_sys", "load_day", "num_sign").agg(F.count("*").alias("n"))
-        zstd_writer(partial.coalesce(1)).mode("overwrite").parquet(f"{out_root}/partials/batch_id={batch_id}")
+        zstd_writer(partial).mode("overwrite").parquet(f"{out_root}/partials/batch_id={batch_id}")
 
     writer = readings.select("sub_sys", "load_day", "num_sign").writeStream.foreachBatch(write_batch)
     writer = writer.option("checkpointLocation", checkpoint)
