@@ -86,7 +86,7 @@ def test_job_matches_sql(name, spark, small_folder, duck):
     job, sql = PAIRS[name]
     df = job(spark, small_folder)
     got = df.toArrow()
-    expected = duck.execute(sql).to_arrow_table()
+    expected = duck.sql(sql).to_arrow_table()
     assert [c.lower() for c in got.column_names] == [c.lower() for c in expected.column_names]
     duck.register("got_rows", got)
     duck.register("expected_rows", expected)

@@ -71,7 +71,8 @@ def leaf_files(
             parts.append(f"{p}=*")
     pattern = f"{table.rstrip('/')}/" + "/".join(parts)
     try:
-        files = spark.read.format("parquet").option("basePath", table).load(pattern).inputFiles()
+        # The binary-file source lists paths without opening any file.
+        files = spark.read.format("binaryFile").option("basePath", table).load(pattern).inputFiles()
     except AnalysisException:
         return {}
     found: dict[tuple, set[str]] = {}
