@@ -254,3 +254,17 @@ def load_report(spark: SparkSession, archive_root: str, family: str, keys: Itera
         "sub_sys", "load_day",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("archived_rows", "out_of_range_rows", "quarantined_rows")]
     )
+
+
+def archive_analog(spark: SparkSession, staging_root: str, archive_root: str, days: Iterable[date],
+                   sub_systems: Iterable[int] = (10, 80), mode: str = "replace") -> set[tuple[int, date]]:
+    """Archive the staged analog days (each must exist) of the given subsystems."""
+    keys = {(s, d) for s in sub_systems for d in days}
+    return archive_staged(spark, staging_root, archive_root, ANALOG, keys=keys, mode=mode)
+
+
+def archive_discrete(spark: SparkSession, staging_root: str, archive_root: str, days: Iterable[date],
+                     sub_systems: Iterable[int] = (16, 85), mode: str = "replace") -> set[tuple[int, date]]:
+    """Archive the staged discrete days (each must exist) of the given subsystems."""
+    keys = {(s, d) for s in sub_systems for d in days}
+    return archive_staged(spark, staging_root, archive_root, DISCRETE, keys=keys, mode=mode)
