@@ -150,3 +150,25 @@ def test_streams_survive_restart(spark, work_root, small_folder):
         start_counts_stream(spark, stream, f"{work_root}/counts", f"{work_root}/_ck2").awaitTermination()
     got = sorted(tuple(r) for r in running_counts(spark, f"{work_root}/counts").collect())
     assert got == sorted(tuple(r) for r in load_counts(ev).collect())
+
+
+def test_staged_days_archive_like_direct_load(spark, work_root, small_folder):
+    from voltarc.operators.staging import narrow_types
+
+    ev = read_table(spark, small_folder, "analog_event")
+    days = [date(2025, 10, 27), date(2025, 10, 28)]
+    picked = ev.where(F.col("load_day").isin(days))
+    staging.stage_analog_events(picked, work_root, page_copy_to=None)
+    pages = staged_scan(spark, work_root, "analog", PAGES, PAGE_INDEX)
+    staging.stage_analog_snapshots(picked, pages, work_root)
+    jobs.archive_analog(spark, work_root, f"{work_root}/archive", days)
+    direct = f"{work_root}/direct"
+    from voltarc.operators.staging import event_to_state, split_by_code
+
+    ten = picked.where(F.col("sub_sys") == 10)
+    eighty = picked.where(F.col("sub_sys") == 80)
+    state = event_to_state(ten).unionByName(eighty.select(F.col("time").alias("time_page"), *eighty.columns))
+    jobs.archive_load(ten, state, direct, "analog")
+    assert archive_rows(spark, f"{work_root}/archive") == archive_rows(spark, direct)
+    good, _ = split_by_code(ten)
+    assert narrow_types(good.select("time", "num_sign", "kks_id_signal"), [("time", "int"), ("num_sign", "int")]).count() == good.count()
