@@ -86,11 +86,12 @@ def test_job_matches_sql(name, spark, small_folder, duck):
     job, sql = PAIRS[name]
     df = job(spark, small_folder)
     got = df.toArrow()
-    expected = duck.sql(sql).to_arrow_table()
+    cur = duck.cursor()
+    expected = cur.sql(sql).to_arrow_table()
     assert [c.lower() for c in got.column_names] == [c.lower() for c in expected.column_names]
-    duck.register("got_rows", got)
-    duck.register("expected_rows", expected)
-    missing = duck.execute("SELECT count(*) FROM (SELECT * FROM expected_rows EXCEPT ALL SELECT * FROM got_rows)").fetchone()[0]
-    extra = duck.execute("SELECT count(*) FROM (SELECT * FROM got_rows EXCEPT ALL SELECT * FROM expected_rows)").fetchone()[0]
+    cur.register("got_rows", got)
+    cur.register("expected_rows", expected)
+    missing = cur.sql("SELECT count(*) FROM (SELECT * FROM expected_rows EXCEPT ALL SELECT * FROM got_rows)").fetchall()[0][0]
+    extra = cur.sql("SELECT count(*) FROM (SELECT * FROM got_rows EXCEPT ALL SELECT * FROM expected_rows)").fetchall()[0][0]
     assert (missing, extra) == (0, 0), f"{name}: {missing} rows missing, {extra} unexpected"
     assert got.num_rows == expected.num_rows
