@@ -21,6 +21,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.codes import code_fits, padded_code
+from ..functions.narrowing import DISCRETE_TARGETS, fits
+from ..functions.time import ntz_literal, to_time_normal
 from ..operators.archive import in_archive_range, time_in_archive_range, with_partition_keys, with_time_normal
 from ..operators.merge import merge_event_state
 from ..operators.staging import split_by_code, split_discrete
@@ -53,47 +56,64 @@ class ArchiveRange:
     tz: str = "UTC"
 
     def admits(self):
-        # On UTC the test can run on the integer time itself and reach the Parquet scan.
+        """Range test on rows that carry ``time_normal``."""
         if self.tz.upper() == "UTC":
             return time_in_archive_range(self.start, self.end)
         return in_archive_range(self.start, self.end)
 
+    def admits_input(self):
+        """The same test on raw input rows; on UTC it runs on ``time`` and reaches the Parquet scan."""
+        if self.tz.upper() == "UTC":
+            return time_in_archive_range(self.start, self.end)
+        tn = to_time_normal("time", self.tz)
+        return tn.isNotNull() & (tn >= ntz_literal(self.start)) & (tn < ntz_literal(self.end))
+
 
 def _storable(df: DataFrame, family: str) -> tuple[DataFrame, DataFrame]:
     return split_discrete(df) if family == DISCRETE else split_by_code(df)
 
 
+def _storable_condition(df: DataFrame, family: str):
+    ok = code_fits("kks_id_signal")
+    if family == DISCRETE:
+        for c, t in DISCRETE_TARGETS:
+            if c in df.columns and c != "time_page":
+                ok = ok & fits(c, t, df.schema[c].dataType)
+    return ok
+
+
 def archive_rows(event: DataFrame, state: DataFrame, family: str, rng: ArchiveRange = ArchiveRange()) -> dict:
-    """The archive load as DataFrames: ``admitted``, ``rejected`` and ``quarantined`` rows.
+    """The archive load as DataFrames: ``admitted`` rows and ``set_aside`` rows with a reason.
 
     The range test depends only on ``time``, a column of the distinct key, so
-    it is applied before the merge: admitted and rejected rows are two
-    filtered merges rather than one merge scanned twice.
+    it is applied before the merge: the admitted rows are one filtered merge.
+    Set-aside rows come from a single pass over each input: merged rows
+    outside the range (reason ``out_of_range``, code padded) and input rows
+    that cannot be stored (reason ``quarantined``, as they came, repeats kept).
     """
     cols = READING_COLUMNS[family] + STAGE_PARTITIONS
-    ev_good, ev_bad = _storable(event.select(*cols), family)
-    st_good, st_bad = _storable(state.select(*cols), family)
-
-    def merged(keep):
-        return with_time_normal(merge_event_state(ev_good.where(keep), st_good.where(keep), READING_COLUMNS[family]), rng.tz)
-
-    if rng.tz.upper() == "UTC":
-        admitted = merged(rng.admits())
-        rejected = merged(~rng.admits())
-    else:
-        both = with_time_normal(merge_event_state(ev_good, st_good, READING_COLUMNS[family]), rng.tz)
-        admitted = both.where(rng.admits())
-        rejected = both.where(~rng.admits())
-    quarantined = ev_bad.select(F.lit(EVENT).alias("kind"), *cols).unionByName(
-        st_bad.select(F.lit(STATE).alias("kind"), *cols)
-    )
-    # Set-aside rows keep the input's types, so unnarrowable values are stored as they came.
-    types = dict(event.select(*cols).dtypes)
-    as_input = [F.col(c).cast(types[c]).alias(c) for c in cols]
-    set_aside = rejected.select(F.lit(OUT_OF_RANGE).alias("reason"), F.lit(None).cast("string").alias("kind"), *as_input).unionByName(
-        quarantined.select(F.lit(QUARANTINED).alias("reason"), "kind", *as_input)
+    ev_good, _ = _storable(event.select(*cols), family)
+    st_good, _ = _storable(state.select(*cols), family)
+    admitted = with_time_normal(
+        merge_event_state(ev_good.where(rng.admits_input()), st_good.where(rng.admits_input()), READING_COLUMNS[family]),
+        rng.tz,
+    ).where(rng.admits())
+
+    both = event.select(F.lit(EVENT).alias("kind"), *cols).unionByName(state.select(F.lit(STATE).alias("kind"), *cols))
+    ok = _storable_condition(both, family)
+    aside = both.where(~ok | ~rng.admits_input())
+    # Quarantined rows get a row id so the DISTINCT that merges out-of-range rows keeps their repeats.
+    set_aside = (
+        aside.select(
+            F.when(ok, F.lit(OUT_OF_RANGE)).otherwise(F.lit(QUARANTINED)).alias("reason"),
+            F.when(ok, F.lit(None).cast("string")).otherwise(F.col("kind")).alias("kind"),
+            *[F.when(ok, padded_code(c)).otherwise(F.col(c)).alias(c) if c == "kks_id_signal" else F.col(c) for c in cols],
+            F.when(ok, F.lit(None).cast("bigint")).otherwise(F.monotonically_increasing_id()).alias("_row"),
+        )
+        .distinct()
+        .drop("_row")
     )
-    return {"admitted": admitted, "rejected": rejected, "quarantined": quarantined, "set_aside": set_aside}
+    return {"admitted": admitted, "set_aside": set_aside}
 
 
 def archive_load(
