@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .layout import STAGE_PARTITIONS, staged_leaf, staging_kind, quarantine_kind
-from .store import data_schema_of, write_partitioned, zstd_writer
+from .store import write_partitioned, zstd_writer
 
 
 def staged_scan(
@@ -99,6 +99,3 @@ def run_keys_of(*dfs: DataFrame) -> set[tuple[int, date]]:
         union = k if union is None else union.unionByName(k)
     return {(r.sub_sys, r.load_day) for r in union.distinct().collect()}
 
-
-__all__ = ["staged_scan", "staged_day_scan", "write_stage", "write_quarantine", "empty_typed_table",
-           "create_if_absent", "stage_replace", "run_keys_of", "data_schema_of"]
