@@ -70,6 +70,7 @@ PAIRS = {
     "time_normal_zone_mismatch": (report_jobs.time_normal_zone_mismatch, report_jobs.ZONE_OFFSETS_SQL),
     "merge_duplicate_counts": (report_jobs.merge_duplicate_counts, report_jobs.MERGE_DUPLICATE_COUNTS_SQL),
     "discrete_overflow_quarantine": (report_jobs.discrete_overflow_quarantine, report_jobs.OVERFLOW_ROWS_SQL),
+    "signal_completeness": (report_jobs.signal_completeness, report_jobs.SIGNAL_COMPLETENESS_SQL),
 }
 
 

@@ -105,3 +105,34 @@ def zone_offsets(archive: DataFrame) -> DataFrame:
     """Per load day, how far stored ``time_normal`` sits from the UTC reading of ``time``."""
     offset = (to_epoch_seconds("time_normal") - F.col("time")).cast("bigint")
     return archive.groupBy(*KEYS, offset.alias("offset_seconds")).agg(F.count("*").cast("bigint").alias("row_count"))
+
+
+def signal_completeness(readings, steps: dict[int, int]) -> DataFrame:
+    """Per analog signal and load day: how much of its subsystem's time grid the readings cover.
+
+    ``steps`` maps sub_sys to its grid step. ``grid_points`` counts distinct
+    on-grid instants inside the load day's own UTC day; ``readings`` counts all
+    rows of the signal and day (off-grid, late and repeated rows included).
+    The distinct count is a two-level aggregate, so a hot signal's rows are
+    pre-aggregated per instant before any shuffle.
+    """
+    from ..functions.time import day_start_seconds
+
+    step = None
+    for sub, s in steps.items():
+        step = F.when(F.col("sub_sys") == sub, F.lit(s)) if step is None else step.when(F.col("sub_sys") == sub, F.lit(s))
+    start = day_start_seconds("load_day")
+    t = F.col("time")
+    on_grid = (F.pmod(t, F.col("_step")) == 0) & (t >= start) & (t < start + F.lit(86400))
+    rows = (
+        readings.where(F.col("sub_sys").isin(list(steps)) & F.col("num_sign").isNotNull())
+        .select("sub_sys", "load_day", "num_sign", "time", step.alias("_step"))
+    )
+    return (
+        rows.groupBy("sub_sys", "load_day", "num_sign", "_step")
+        .agg(F.count("*").cast("bigint").alias("readings"),
+             F.countDistinct(F.when(on_grid, t)).cast("bigint").alias("grid_points"))
+        .select("sub_sys", "load_day", "num_sign", "readings", "grid_points",
+                (F.lit(86400) / F.col("_step")).cast("bigint").alias("expected_points"),
+                (F.col("grid_points") / (F.lit(86400) / F.col("_step"))).cast("double").alias("completeness"))
+    )

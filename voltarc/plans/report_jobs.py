@@ -180,3 +180,25 @@ def discrete_overflow_quarantine(spark: SparkSession, folder: str) -> DataFrame:
         state.select(F.lit("state").alias("source"), *cols)
     )
     return union.withColumn("bad_column", first_failing_column(DISCRETE_TARGETS)).where(F.col("bad_column").isNotNull())
+
+
+SIGNAL_COMPLETENESS_SQL = """
+WITH r AS (
+  SELECT sub_sys, load_day, num_sign, "time", CASE sub_sys WHEN 10 THEN 5 ELSE 150 END AS step,
+         date_diff('day', DATE '1970-01-01', load_day) * 86400 AS day0
+  FROM analog_event WHERE sub_sys IN (10, 80) AND num_sign IS NOT NULL)
+SELECT sub_sys, load_day, num_sign, CAST(count(*) AS BIGINT) AS readings,
+       CAST(count(DISTINCT CASE WHEN "time" % step = 0 AND "time" >= day0 AND "time" < day0 + 86400 THEN "time" END) AS BIGINT) AS grid_points,
+       CAST(86400 // step AS BIGINT) AS expected_points,
+       CAST(count(DISTINCT CASE WHEN "time" % step = 0 AND "time" >= day0 AND "time" < day0 + 86400 THEN "time" END) AS DOUBLE)
+         / (86400 // step) AS completeness
+FROM r GROUP BY sub_sys, load_day, num_sign, step
+"""
+
+
+def signal_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each analog signal's daily time grid covered by its readings of that load day."""
+    from ..profiles import ANALOG_SUBSYSTEMS, PROFILES
+
+    steps = {s: PROFILES[s].step_seconds for s in ANALOG_SUBSYSTEMS}
+    return reports.signal_completeness(read_table(spark, folder, "analog_event"), steps)
