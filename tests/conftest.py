@@ -8,6 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from voltarc.session import has_shared_folder
+
 
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01 and sf0.1, from ``TEST_DATA_DIR`` (required)."""
@@ -27,9 +29,9 @@ def spark():
         .config("spark.sql.session.timeZone", "America/New_York")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not has_shared_folder(session):
         # Tests run on one machine: a fresh local folder stands in for the cluster's shared folder.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="voltarc-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="voltarc-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -15,7 +15,7 @@ def shared_work_root(spark: SparkSession) -> str:
     can reach; machine-local temporary folders would not survive the loss of
     an executor. Raises when the session names no such folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -28,6 +28,12 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_work_root(spark)}/voltarc/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def has_shared_folder(spark: SparkSession) -> bool:
+    """True when the session names a shared folder (conf or SparkContext checkpoint directory)."""
+    sc = spark.sparkContext
+    return bool(sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir())
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext`` checkpoints at the shared work root if unset."""
     sc = spark.sparkContext
