@@ -172,3 +172,12 @@ def test_staged_days_archive_like_direct_load(spark, work_root, small_folder):
     assert archive_rows(spark, f"{work_root}/archive") == archive_rows(spark, direct)
     good, _ = split_by_code(ten)
     assert narrow_types(good.select("time", "num_sign", "kks_id_signal"), [("time", "int"), ("num_sign", "int")]).count() == good.count()
+
+
+def test_page_index_is_copied_to_subsystem_80(spark, work_root):
+    staging.stage_analog_events(events(spark, [row(T1), row(T1 + 5), row(T1 + 7), row(T1 + 5, num=2)]), work_root)
+    pages = staged_scan(spark, work_root, "analog", PAGES, PAGE_INDEX, keys=[(10, D1), (80, D1)])
+    by_sub = {}
+    for r in pages.collect():
+        by_sub.setdefault(r.sub_sys, set()).add(r.time_page)
+    assert by_sub == {10: {T1, T1 + 5}, 80: {T1, T1 + 5}}

@@ -45,11 +45,12 @@ def stage_analog_events(readings: DataFrame, root: str, sub_sys: int = 10, page_
     staged = staged_scan(spark, root, ANALOG, EVENT, ANALOG_EVENT, keys=keys)
     write_stage(event_to_state(staged, step), root, ANALOG, STATE, keys)
     pages = distinct_time_pages(staged, step).select("time_page", "sub_sys", "load_day")
-    write_stage(pages, root, ANALOG, PAGES, keys)
+    page_keys = set(keys)
     if page_copy_to is not None:
-        copy_keys = {(page_copy_to, d) for _, d in keys}
-        copied = pages.withColumn("sub_sys", F.lit(page_copy_to).cast("int"))
-        write_stage(copied, root, ANALOG, PAGES, copy_keys)
+        # The copy for the other subsystem is written in the same job as the original.
+        page_keys |= {(page_copy_to, d) for _, d in keys}
+        pages = pages.unionByName(pages.withColumn("sub_sys", F.lit(page_copy_to).cast("int")))
+    write_stage(pages, root, ANALOG, PAGES, page_keys)
     return {"keys": keys}
 
 
