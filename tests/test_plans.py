@@ -42,3 +42,19 @@ def test_no_python_in_grid_or_csv_plans(spark, small_folder):
                archive_jobs.merge_event_state_analog(spark, small_folder)):
         assert "Python" not in plan_of(df)
     assert csv_jobs.LOADED_SCHEMA.fieldNames()[:2] == ["file_name", "line_no"]
+
+
+def test_month_reads_of_the_archive_prune_partitions(spark, small_folder, work_root):
+    from pyspark.sql import functions as F
+
+    from voltarc.plans.archive import archive_load, read_archive_with_partitions
+
+    subs = F.col("sub_sys").isin(10, 80)
+    archive_load(read_table(spark, small_folder, "analog_event").where(subs),
+                 read_table(spark, small_folder, "analog_state").where(subs), work_root, "analog")
+    october = read_archive_with_partitions(spark, work_root, "analog").where(
+        (F.col("year") == 2025) & (F.col("month") == 10) & (F.col("time") >= 1761436800))
+    plan = plan_of(october)
+    assert "PartitionFilters: [isnotnull(year" in plan and "(month" in plan
+    assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time,1761436800)]" in plan
+    assert october.where(F.col("month") != 10).count() == 0
