@@ -181,3 +181,10 @@ def test_page_index_is_copied_to_subsystem_80(spark, work_root):
     for r in pages.collect():
         by_sub.setdefault(r.sub_sys, set()).add(r.time_page)
     assert by_sub == {10: {T1, T1 + 5}, 80: {T1, T1 + 5}}
+
+
+def test_report_when_every_row_is_outside_the_range(spark, work_root):
+    early = 1759276800 - 86400  # 2025-09-30, before the archive range
+    keys = jobs.archive_load(events(spark, [row(early), row(None)]), states(spark, []), work_root, "analog")
+    report = jobs.load_report(spark, work_root, "analog", keys).collect()
+    assert [(r.archived_rows, r.out_of_range_rows, r.quarantined_rows) for r in report] == [(0, 2, 0)]

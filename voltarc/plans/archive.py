@@ -263,7 +263,11 @@ def load_report(spark: SparkSession, archive_root: str, family: str, keys: Itera
         except AnalysisException:
             return spark.createDataFrame([], schema)
 
-    archived = counted(read_archive_with_partitions(spark, archive_root, family), "archived_rows")
+    try:
+        archive_rows_read = read_archive_with_partitions(spark, archive_root, family)
+    except AnalysisException:
+        archive_rows_read = spark.createDataFrame([], "sub_sys int, load_day date")
+    archived = counted(archive_rows_read, "archived_rows")
     aside = side("set_aside", "reason string, sub_sys int, load_day date")
     rejected = counted(aside.where(F.col("reason") == OUT_OF_RANGE), "out_of_range_rows")
     quarantined = counted(aside.where(F.col("reason") == QUARANTINED), "quarantined_rows")
