@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..profiles import ANALOG, DISCRETE
-from ..schemas import ANALOG_EVENT, ANALOG_STATE, PAGE_INDEX
+from ..schemas import ANALOG_EVENT, ANALOG_STATE
 from ..sources.layout import EVENT, PAGES, STATE
 from ..sources.staged import staged_scan
 from . import staging
@@ -27,12 +27,11 @@ def run_day(spark: SparkSession, analog_readings: DataFrame, discrete_readings:
     analog = analog_readings.where(on_day)
     discrete = discrete_readings.where(on_day)
 
-    staging.stage_analog_events(analog, root, sub_sys=10, page_copy_to=None)
-    pages_10 = staged_scan(spark, root, ANALOG, PAGES, PAGE_INDEX, keys=None, first_day=day, last_day=day).where(
-        F.col("sub_sys") == 10
-    )
-    staging.stage_analog_snapshots(analog, pages_10, root, sub_sys=80)
-    staging.stage_discrete(discrete, root)
+    # Subsystems 10 and 80 share one write per kind; 80 copies the pages 10 derives in the same run.
+    events = staging.analog_event_tables(analog, sub_sys=10, page_copy_to=None)
+    snapshots = staging.analog_snapshot_tables(analog, events.tables[PAGES][0], sub_sys=80)
+    staging.write_staging(root, events, snapshots)
+    staging.write_staging(root, staging.discrete_tables(discrete))
 
     staged_counts = []
     for sub, kind, schema in ((10, EVENT, ANALOG_EVENT), (80, STATE, ANALOG_STATE)):

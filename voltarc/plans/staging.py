@@ -1,17 +1,24 @@
 """Staging jobs: typed event, state and page-index tables per subsystem and load day.
 
-Each job takes a readings DataFrame (real data, or a stand-in day built by
-``plans.grid_jobs``), sets aside rows that cannot be stored, and writes the
-day's tables so that a rerun replaces exactly the days it covers.
-Derived tables (state, page index) are computed from the staged event table
-as written, the way the staging database derives them with CREATE TABLE AS.
+Each staging shape first builds its tables as DataFrames (``*_tables``), then
+``write_staging`` writes every kind once, even when several shapes feed it
+(the daily run stages subsystems 10 and 80 in one write per kind). Rows that
+cannot be stored go to the quarantine. Every staged (sub_sys, load_day) of a
+run ends up holding exactly that run's rows, empty when it has none, so a
+rerun replaces exactly the days it covers.
+
+The readings may be real data or a stand-in day built by ``plans.grid_jobs``.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.grid import hourly_pages
 from ..operators.staging import (
     distinct_time_pages,
     event_to_state,
@@ -20,64 +27,74 @@ from ..operators.staging import (
     state_to_event,
     with_hour_page,
 )
-from ..operators.grid import hourly_pages
 from ..profiles import ANALOG, ANALOG_PAGE_STEP, DISCRETE
-from ..schemas import ANALOG_EVENT, ANALOG_READING_COLUMNS, DISCRETE_READING_COLUMNS, PAGE_INDEX
+from ..schemas import ANALOG_READING_COLUMNS, DISCRETE_READING_COLUMNS, PAGE_INDEX
 from ..sources.layout import EVENT, PAGES, STATE
-from ..sources.staged import run_keys_of, staged_scan, write_quarantine, write_stage
+from ..sources.staged import run_keys_of, write_quarantine, write_stage
 
 ANALOG_EVENT_COLUMNS = ANALOG_READING_COLUMNS + ["sub_sys", "load_day"]
 DISCRETE_EVENT_COLUMNS = DISCRETE_READING_COLUMNS + ["sub_sys", "load_day"]
+PAGE_COLUMNS = [f.name for f in PAGE_INDEX.fields]
 
 
-def stage_analog_events(readings: DataFrame, root: str, sub_sys: int = 10, page_copy_to: int | None = 80,
-                        step: int = ANALOG_PAGE_STEP) -> dict:
-    """Event-first staging: events, then state (on-page events) and the page index derived from them.
+@dataclass
+class StagingTables:
+    """The tables one staging shape produces for the (sub_sys, load_day) keys of its input."""
+
+    family: str
+    keys: set[tuple[int, date]]
+    tables: dict[str, tuple[DataFrame, set]] = field(default_factory=dict)
+    quarantine: dict[str, DataFrame] = field(default_factory=dict)
+
+
+def analog_event_tables(readings: DataFrame, sub_sys: int = 10, page_copy_to: int | None = 80,
+                        step: int = ANALOG_PAGE_STEP) -> StagingTables:
+    """Event-first staging: events, state (on-page events) and the page index derived from them.
 
     The page index is also copied to ``page_copy_to`` for the same days.
     """
-    spark = readings.sparkSession
     rows = readings.where(F.col("sub_sys") == sub_sys).select(*ANALOG_EVENT_COLUMNS)
     keys = run_keys_of(rows)
     good, bad = split_by_code(rows)
-    write_stage(good, root, ANALOG, EVENT, keys)
-    write_quarantine(bad, root, ANALOG, EVENT, keys)
-    staged = staged_scan(spark, root, ANALOG, EVENT, ANALOG_EVENT, keys=keys)
-    write_stage(event_to_state(staged, step), root, ANALOG, STATE, keys)
-    pages = distinct_time_pages(staged, step).select("time_page", "sub_sys", "load_day")
+    pages = distinct_time_pages(good, step).select(*PAGE_COLUMNS)
     page_keys = set(keys)
     if page_copy_to is not None:
-        # The copy for the other subsystem is written in the same job as the original.
         page_keys |= {(page_copy_to, d) for _, d in keys}
         pages = pages.unionByName(pages.withColumn("sub_sys", F.lit(page_copy_to).cast("int")))
-    write_stage(pages, root, ANALOG, PAGES, page_keys)
-    return {"keys": keys}
+    return StagingTables(
+        ANALOG, keys,
+        {EVENT: (good, keys), STATE: (event_to_state(good, step), keys), PAGES: (pages, page_keys)},
+        {EVENT: bad},
+    )
 
 
-def stage_analog_snapshots(readings: DataFrame, pages: DataFrame, root: str, sub_sys: int = 80) -> dict:
+def analog_snapshot_tables(readings: DataFrame, pages: DataFrame, sub_sys: int = 80) -> StagingTables:
     """State-only staging: every reading is a snapshot (``time_page = time``); events stay empty.
 
-    ``pages`` supplies the page index (sub_sys, load_day, time_page) to copy
-    for each staged day, labelled with ``sub_sys``.
+    ``pages`` supplies the page index (load_day, time_page) to copy for each
+    staged day, labelled with ``sub_sys``.
     """
     rows = readings.where(F.col("sub_sys") == sub_sys).select(*ANALOG_EVENT_COLUMNS)
     keys = run_keys_of(rows)
     good, bad = split_by_code(rows)
-    write_stage(good.select(F.col("time").alias("time_page"), *ANALOG_EVENT_COLUMNS), root, ANALOG, STATE, keys)
-    write_quarantine(bad, root, ANALOG, STATE, keys)
-    empty_events = good.limit(0)
-    write_stage(empty_events, root, ANALOG, EVENT, keys)
-    days = [d for _, d in keys]
+    days = sorted({d for _, d in keys})
     copied = (
         pages.where(F.col("load_day").isin(days))
         .select("time_page", F.lit(sub_sys).cast("int").alias("sub_sys"), "load_day")
         .distinct()
     )
-    write_stage(copied, root, ANALOG, PAGES, keys)
-    return {"keys": keys}
+    return StagingTables(
+        ANALOG, keys,
+        {
+            STATE: (good.select(F.col("time").alias("time_page"), *ANALOG_EVENT_COLUMNS), keys),
+            EVENT: (good.limit(0), keys),
+            PAGES: (copied, keys),
+        },
+        {STATE: bad},
+    )
 
 
-def stage_discrete(readings: DataFrame, root: str, sub_systems=(16, 85)) -> dict:
+def discrete_tables(readings: DataFrame, sub_systems=(16, 85)) -> StagingTables:
     """State-first staging on hourly pages, narrowed to the archive's types.
 
     Rows that overflow their type or carry a too-long code are quarantined;
@@ -86,15 +103,52 @@ def stage_discrete(readings: DataFrame, root: str, sub_systems=(16, 85)) -> dict
     """
     rows = readings.where(F.col("sub_sys").isin(list(sub_systems))).select(*DISCRETE_EVENT_COLUMNS)
     keys = run_keys_of(rows)
-    paged = with_hour_page(rows)
-    good, bad = split_discrete(paged)
-    write_stage(good, root, DISCRETE, STATE, keys)
-    write_quarantine(bad, root, DISCRETE, STATE, keys)
-    spark = readings.sparkSession
-    from ..schemas import DISCRETE_STATE
-
-    staged = staged_scan(spark, root, DISCRETE, STATE, DISCRETE_STATE, keys=keys)
-    write_stage(state_to_event(staged), root, DISCRETE, EVENT, keys)
-    key_df = spark.createDataFrame(sorted(keys), "sub_sys int, load_day date")
-    write_stage(hourly_pages(key_df).select(*[f.name for f in PAGE_INDEX.fields]), root, DISCRETE, PAGES, keys)
-    return {"keys": keys}
+    good, bad = split_discrete(with_hour_page(rows))
+    key_df = readings.sparkSession.createDataFrame(sorted(keys), "sub_sys int, load_day date")
+    return StagingTables(
+        DISCRETE, keys,
+        {STATE: (good, keys), EVENT: (state_to_event(good), keys), PAGES: (hourly_pages(key_df).select(*PAGE_COLUMNS), keys)},
+        {STATE: bad},
+    )
+
+
+def write_staging(root: str, *parts: StagingTables) -> set[tuple[int, date]]:
+    """Write every kind of the given staging tables once, replacing their keys; returns all keys."""
+    family = parts[0].family
+    if any(p.family != family for p in parts):
+        raise ValueError("write_staging takes tables of one family")
+    kinds: dict[str, tuple[DataFrame, set]] = {}
+    for p in parts:
+        for kind, (rows, keys) in p.tables.items():
+            if kind in kinds:
+                kinds[kind] = (kinds[kind][0].unionByName(rows), kinds[kind][1] | keys)
+            else:
+                kinds[kind] = (rows, set(keys))
+    for kind, (rows, keys) in kinds.items():
+        write_stage(rows, root, family, kind, keys)
+    set_aside: dict[str, tuple[DataFrame, set]] = {}
+    for p in parts:
+        for kind, rows in p.quarantine.items():
+            if kind in set_aside:
+                set_aside[kind] = (set_aside[kind][0].unionByName(rows), set_aside[kind][1] | p.keys)
+            else:
+                set_aside[kind] = (rows, set(p.keys))
+    for kind, (rows, keys) in set_aside.items():
+        write_quarantine(rows, root, family, kind, keys)
+    return set().union(*[p.keys for p in parts])
+
+
+def stage_analog_events(readings: DataFrame, root: str, sub_sys: int = 10, page_copy_to: int | None = 80,
+                        step: int = ANALOG_PAGE_STEP) -> dict:
+    """Stage ``sub_sys`` event-first for every load day in ``readings``."""
+    return {"keys": write_staging(root, analog_event_tables(readings, sub_sys, page_copy_to, step))}
+
+
+def stage_analog_snapshots(readings: DataFrame, pages: DataFrame, root: str, sub_sys: int = 80) -> dict:
+    """Stage ``sub_sys`` as snapshots, with an empty typed event table per day and copied pages."""
+    return {"keys": write_staging(root, analog_snapshot_tables(readings, pages, sub_sys))}
+
+
+def stage_discrete(readings: DataFrame, root: str, sub_systems=(16, 85)) -> dict:
+    """Stage the discrete subsystems on hourly pages, narrowed."""
+    return {"keys": write_staging(root, discrete_tables(readings, sub_systems))}
