@@ -156,3 +156,26 @@ def test_archive_range_bounds(spark):
     df = readings(spark, [reading(t) for t in times])
     assert sorted(r.time for r in arc.archive_range_check(df).collect()) == times[:2]
     assert arc.archive_range_rejects(df).count() == 2
+
+
+def test_strict_archive_range_fails_on_a_reject(spark):
+    inside = readings(spark, [reading(T)])
+    assert arc.archive_range_strict(inside).count() == 1
+    with pytest.raises(PySparkException):
+        arc.archive_range_strict(readings(spark, [reading(T), reading(None)])).collect()
+
+
+def test_load_csv_files_from_disk(spark, work_root):
+    import os
+
+    from voltarc.plans.csv_jobs import load_csv_files
+
+    folder = os.path.join(work_root.replace("file:", ""), "in")
+    os.makedirs(folder, exist_ok=True)
+    # Made-up reading lines for the test.
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write("1761437220,476000,1000148,50.1572,0,1,1,0,39EN620CT600YA19\n1761437225,476000,1,1.0,0,1,1,0,c\n")
+    with open(os.path.join(folder, "b.csv"), "w") as fh:
+        fh.write("1761437220,476000,1000148,50.1572,0,1,1,0,39EN620CT600YA19\nn/a,1,1,1,0,1,1,0,c\n")
+    loaded = load_csv_files(spark, folder, f"{work_root}/csv", whole_files=True)
+    assert sorted((r.file_name, r.line_no) for r in loaded.collect()) == [("a.csv", 1), ("a.csv", 2)]

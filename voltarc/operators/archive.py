@@ -47,6 +47,19 @@ def archive_range_rejects(df: DataFrame, start: datetime = ARCHIVE_START, end: d
     return with_time_normal(df).where(~in_archive_range(start, end))
 
 
+def archive_range_strict(df: DataFrame, start: datetime = ARCHIVE_START, end: datetime = ARCHIVE_END) -> DataFrame:
+    """All rows with ``time_normal``; the query fails on the first row outside the range.
+
+    This is the behaviour of an archive without a default partition, for
+    loads that must not set anything aside.
+    """
+    shaped = with_time_normal(df)
+    bad = ~in_archive_range(start, end)
+    failing = F.raise_error(F.concat(F.lit("reading outside the archive range: time="),
+                                     F.coalesce(F.col("time").cast("string"), F.lit("NULL"))))
+    return shaped.withColumn("time_normal", F.when(bad, failing.cast("timestamp_ntz")).otherwise(F.col("time_normal")))
+
+
 def routing_keys(df: DataFrame) -> DataFrame:
     """Day tag and yearly archive of the run, and the row's own archive month."""
     tn = to_time_normal("time")

@@ -43,3 +43,8 @@ def csv_load_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Load CSV lines one by one, quarantining bad ones with a reason; returns the loaded rows."""
     lines = read_table(spark, folder, "analog_csv_lines").select(*[f.name for f in CSV_LINES.fields])
     return load_lines(lines, new_run_folder(spark, "csv_load_quarantine"), whole_files=False)
+
+
+def load_csv_files(spark: SparkSession, path: str, root: str, whole_files: bool = True) -> DataFrame:
+    """Load the headerless CSV files under ``path`` into ``<root>/event`` (bad ones to the quarantine)."""
+    return load_lines(csv_files.read_csv_lines(spark, path), root, whole_files)
