@@ -179,3 +179,12 @@ def test_load_csv_files_from_disk(spark, work_root):
         fh.write("1761437220,476000,1000148,50.1572,0,1,1,0,39EN620CT600YA19\nn/a,1,1,1,0,1,1,0,c\n")
     loaded = load_csv_files(spark, folder, f"{work_root}/csv", whole_files=True)
     assert sorted((r.file_name, r.line_no) for r in loaded.collect()) == [("a.csv", 1), ("a.csv", 2)]
+
+
+@pytest.mark.parametrize("step", [7, 150, 7200])
+def test_day_instants_follow_the_day_grid_for_any_step(spark, step):
+    days = spark.createDataFrame([(date(2025, 10, 26),), (date(2025, 10, 27),)], "load_day date")
+    got = sorted(r.time for r in grid.day_instants(days, [step]).collect())
+    spine = sorted(r.time for r in grid.time_spine(spark, date(2025, 10, 26), date(2025, 10, 26), step).collect())
+    spine += sorted(r.time for r in grid.time_spine(spark, date(2025, 10, 27), date(2025, 10, 27), step).collect())
+    assert got == spine

@@ -52,9 +52,10 @@ def day_instants(days: DataFrame, steps: list[int]) -> DataFrame:
     hours = d.withColumn("step", F.explode(F.array(*[F.lit(int(s)) for s in steps]))).withColumn(
         "hour", F.explode(F.sequence(F.lit(0), F.lit(23)))
     )
-    base = day_start_seconds("load_day") + F.col("hour") * F.lit(3600)
-    # First instant of the grid inside this hour, then every step up to the hour's end.
-    first = base + F.pmod(-base, F.col("step"))
+    into_day = F.col("hour") * F.lit(3600)
+    base = day_start_seconds("load_day") + into_day
+    # First instant of the day's grid (counted from midnight) inside this hour, then every step to the hour's end.
+    first = base + F.pmod(-into_day, F.col("step"))
     last = base + F.lit(3599)
     gen = hours.repartition(max(1, len(steps) * 24), "load_day", "step", "hour").where(first <= last)
     return gen.select("step", F.explode(F.sequence(first, last, F.col("step").cast("bigint"))).alias("_t")).select(
