@@ -188,3 +188,26 @@ def test_report_when_every_row_is_outside_the_range(spark, work_root):
     keys = jobs.archive_load(events(spark, [row(early), row(None)]), states(spark, []), work_root, "analog")
     report = jobs.load_report(spark, work_root, "analog", keys).collect()
     assert [(r.archived_rows, r.out_of_range_rows, r.quarantined_rows) for r in report] == [(0, 2, 0)]
+
+
+def test_csv_stream_handles_each_line_once(spark, work_root):
+    import os
+
+    from voltarc.plans.csv_jobs import LOADED_SCHEMA
+    from voltarc.sources import csv_files
+    from voltarc.streaming.csv_stream import loaded_rows, start_csv_stream
+
+    folder = os.path.join(work_root.replace("file:", ""), "incoming")
+    os.makedirs(folder, exist_ok=True)
+    # Made-up reading lines for the test, one of them bad.
+    texts = {"a.csv": "1761437220,476000,1,50.1,0,1,1,0,c1\n1761437225,476000,2,,0,1,1,0,\"c,2\"\n",
+             "b.csv": "n/a,476000,3,1.0,0,1,1,0,c3\r\n1761437230,476000,3,1.0,0,1,1,0,c3\n"}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write(text)
+    for _ in range(2):
+        start_csv_stream(spark, folder, f"{work_root}/out", f"{work_root}/_ck", max_files_per_trigger=1).awaitTermination()
+    streamed = loaded_rows(spark, f"{work_root}/out", LOADED_SCHEMA)
+    batch, _ = csv_files.csv_quarantine_load(csv_files.read_csv_lines(spark, folder))
+    assert sorted((r.file_name, r.line_no) for r in streamed.collect()) == [("a.csv", 1), ("a.csv", 2), ("b.csv", 2)]
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0

@@ -30,10 +30,14 @@ def file_lines(files: DataFrame) -> DataFrame:
 
 def start_csv_stream(
     spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
+    max_files_per_trigger: int | None = None, available_now: bool = True, names_from_folders: bool = False,
 ) -> StreamingQuery:
-    """Start loading CSV files arriving under ``source_dir`` (``file_name=`` sub-folders allowed)."""
-    reader = spark.readStream.schema("value string, file_name string")
+    """Start loading CSV files arriving under ``source_dir``.
+
+    A line's ``file_name`` is the file's own name, or, with
+    ``names_from_folders``, the value of the ``file_name=`` folder holding it.
+    """
+    reader = spark.readStream.schema("value string, file_name string" if names_from_folders else "value string")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = file_lines(reader.text(source_dir, wholetext=True))
