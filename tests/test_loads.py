@@ -211,3 +211,19 @@ def test_csv_stream_handles_each_line_once(spark, work_root):
     batch, _ = csv_files.csv_quarantine_load(csv_files.read_csv_lines(spark, folder))
     assert sorted((r.file_name, r.line_no) for r in streamed.collect()) == [("a.csv", 1), ("a.csv", 2), ("b.csv", 2)]
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_stream_batches_archive_each_row_once(spark, work_root):
+    from voltarc.streaming.archive_stream import load_batch
+
+    def batch(rows, kind):
+        return events(spark, rows).select(F.lit(kind).alias("kind"), "*")
+
+    first = batch([row(T1), row(T1, data=None), row(T1 + 5, code="c   ")], "event")
+    second = batch([row(T1 + 5), row(T1 + 10), row(T1, data=None)], "state").unionByName(
+        batch([row(T1 + 15, code="x" * 30), row(None)], "event"))
+    load_batch(spark, first, work_root, 0)
+    load_batch(spark, first, work_root, 0)  # the same batch replayed after a restart
+    load_batch(spark, second, work_root, 1)
+    got = [(r[0], r[4]) for r in archive_rows(spark, work_root)]
+    assert sorted(got, key=str) == sorted([(T1, 1.0), (T1, None), (T1 + 5, 1.0), (T1 + 10, 1.0)], key=str)

@@ -1,36 +1,76 @@
-"""Continuous analog archive load driven by arriving staged files.
+"""Continuous analog archive load from arriving staged files.
 
-Each micro-batch only names the (sub_sys, load_day) loads that received new
-files; those loads are then re-derived from everything staged for them and
-replaced in the archive. The archive content of a load is therefore a pure
-function of its staged rows: copies of a row arriving in different batches
-collapse, late files simply redo their own load day, and a restart that
-replays a batch rewrites the same rows. No row-level state store grows with
-the stream.
+Each micro-batch is merged on its own (distinct event and state rows, codes
+padded, only rows inside the archive range), then anti-joined with what the
+archive already holds for the same (sub_sys, load_day) loads, and only rows
+not yet archived are appended. The anti-join reads just the touched leaves
+and, within them, the batch's span of ``time``; archive files are sorted by
+time, so Parquet skips the other row groups. A batch costs its own size plus
+that slice, not a whole day.
+
+Copies arriving in different batches are caught by the anti-join, and a
+batch replayed after a restart finds its rows already archived, so every row
+appears exactly once. Set-aside rows (out of range, or not storable) are
+written per batch id and overwritten on replay.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..plans.archive import ArchiveRange, archive_load
+from ..operators.archive import with_partition_keys
+from ..plans.archive import ARCHIVE_SCHEMAS, ArchiveRange, archive_rows
 from ..profiles import ANALOG, ANALOG_SUBSYSTEMS
-from ..schemas import ANALOG_EVENT, ANALOG_STATE
-from ..sources.layout import EVENT, STATE, staging_kind
+from ..schemas import ANALOG_EVENT, ANALOG_READING_COLUMNS, ANALOG_STATE
+from ..sources.layout import ARCHIVE_PARTITIONS, EVENT, STATE, archive_side, archive_table, staging_kind
+from ..sources.store import archive_read_schema, write_partitioned, zstd_writer
+
+MATCH_COLUMNS = ANALOG_READING_COLUMNS + ["sub_sys", "load_day"]
 
 
-def _staged_for(spark: SparkSession, root: str, kind: str, schema, keys) -> DataFrame:
-    days = sorted({d for _, d in keys})
-    subs = sorted({s for s, _ in keys})
-    base = staging_kind(root, ANALOG, kind)
+def archived_slice(spark: SparkSession, archive_root: str, keys, lo: int, hi: int) -> DataFrame | None:
+    """Archived rows of the given loads with ``lo <= time <= hi``, listing only their leaves."""
+    table = archive_table(archive_root, ANALOG)
+    subs = ",".join(sorted({str(s) for s, _ in keys}))
+    days = ",".join(sorted({d.isoformat() for _, d in keys}))
+    pattern = f"{table}/sub_sys={{{subs}}}/year=*/month=*/load_day={{{days}}}"
     try:
-        df = spark.read.schema(schema).option("basePath", base).parquet(base)
+        rows = spark.read.schema(archive_read_schema(ARCHIVE_SCHEMAS[ANALOG])).option("basePath", table).parquet(pattern)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return df.where(F.col("load_day").isin(days) & F.col("sub_sys").isin(subs))
+        return None
+    return rows.where(F.col("time").between(lo, hi)).select(*MATCH_COLUMNS)
+
+
+def load_batch(spark: SparkSession, batch: DataFrame, archive_root: str, batch_id: int,
+               rng: ArchiveRange = ArchiveRange()) -> None:
+    """Archive one micro-batch of staged rows (columns of the event shape plus ``kind``)."""
+    rows = batch.where(F.col("sub_sys").isin(list(ANALOG_SUBSYSTEMS))).persist()
+    try:
+        event = rows.where(F.col("kind") == EVENT).drop("kind")
+        state = rows.where(F.col("kind") == STATE).drop("kind")
+        parts = archive_rows(event, state, ANALOG, rng)
+        zstd_writer(parts["set_aside"]).mode("overwrite").parquet(
+            f"{archive_side(archive_root, ANALOG, 'stream_set_aside')}/batch_id={batch_id}"
+        )
+        admitted = parts["admitted"]
+        span = admitted.agg(F.min("time").alias("lo"), F.max("time").alias("hi")).first()
+        if span is None or span.lo is None:
+            return
+        keys = {(r.sub_sys, r.load_day) for r in admitted.select("sub_sys", "load_day").distinct().collect()}
+        existing = archived_slice(spark, archive_root, keys, span.lo, span.hi)
+        fresh = admitted
+        if existing is not None:
+            a, e = admitted.alias("a"), existing.alias("e")
+            same = reduce(lambda x, y: x & y, [F.col(f"a.{c}").eqNullSafe(F.col(f"e.{c}")) for c in MATCH_COLUMNS])
+            fresh = a.join(e, same, "left_anti")
+        write_partitioned(with_partition_keys(fresh), archive_table(archive_root, ANALOG), ARCHIVE_PARTITIONS, "append")
+    finally:
+        rows.unpersist()
 
 
 def start_archive_stream(
@@ -48,18 +88,11 @@ def start_archive_stream(
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.parquet(staging_kind(staging_root, ANALOG, kind)).select("sub_sys", "load_day")
+        rows = reader.parquet(staging_kind(staging_root, ANALOG, kind))
+        return rows.select(F.lit(kind).alias("kind"), *MATCH_COLUMNS)
 
     arrivals = source(EVENT, ANALOG_EVENT).unionByName(source(STATE, ANALOG_STATE))
-
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        keys = {(r.sub_sys, r.load_day) for r in batch.distinct().collect() if r.sub_sys in ANALOG_SUBSYSTEMS}
-        if not keys:
-            return
-        event = _staged_for(spark, staging_root, EVENT, ANALOG_EVENT, keys)
-        state = _staged_for(spark, staging_root, STATE, ANALOG_STATE, keys)
-        archive_load(event, state, archive_root, ANALOG, "replace", rng, run_keys=keys)
-
-    writer = arrivals.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
+    writer = arrivals.writeStream.foreachBatch(lambda b, i: load_batch(spark, b, archive_root, i))
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
