@@ -106,7 +106,7 @@ def signal_counts(catalog: DataFrame) -> DataFrame:
     spark = catalog.sparkSession
     return (
         profile_table(spark)
-        .join(F.broadcast(counted), "sub_sys", "left")
+        .join(F.broadcast(counted), "sub_sys", "left")  # at most one row per profile
         .select(
             "sub_sys",
             F.coalesce("signals", F.lit(0)).cast("bigint").alias("signals"),

@@ -94,6 +94,7 @@ def dense_ordinal(df: DataFrame, order_col: str, name: str = "ordinal") -> DataF
         "_pid", "_first",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).fillna(0, ["_offset"])
+    # One offset row per partition: bounded by the partition count.
     return (
         ranged.join(F.broadcast(offsets), "_pid")
         .withColumn(name, F.col("_offset") + F.col("_mid") - F.col("_first"))

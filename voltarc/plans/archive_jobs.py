@@ -279,6 +279,7 @@ def dedupe_archive(spark: SparkSession, root: str, family: str = ANALOG,
     days = sorted({d for _, d in keys})
     subs = sorted({s for s, _ in keys})
     picked = rows.where(F.col("load_day").isin(days) & F.col("sub_sys").isin(subs))
+    # One row per dirty load, already held by the driver: a bounded side.
     clean = picked.join(F.broadcast(spark.createDataFrame(sorted(keys), "sub_sys int, load_day date")),
                         ["sub_sys", "load_day"]).select(*rows.columns).distinct().checkpoint()
     write_partitioned(arc.with_partition_keys(clean), archive_table(root, family), ARCHIVE_PARTITIONS, "replace",

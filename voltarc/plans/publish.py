@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..session import small_side
 from ..sources.store import zstd_writer
 
 COMMITS_SCHEMA = "sub_sys int, load_day date, version string, committed_at timestamp_ntz"
@@ -66,6 +67,6 @@ def read_published(spark: SparkSession, root: str, kind: str, schema: StructType
         rows = spark.read.schema(full).option("basePath", base).parquet(base)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    return rows.join(F.broadcast(current_versions(spark, root)), ["sub_sys", "load_day", "version"], "left_semi").select(
+    return rows.join(small_side(current_versions(spark, root)), ["sub_sys", "load_day", "version"], "left_semi").select(
         *[f.name for f in schema.fields]
     )
