@@ -51,6 +51,8 @@ STAGED_SCHEMAS = {ANALOG: (ANALOG_EVENT, ANALOG_STATE), DISCRETE: (DISCRETE_EVEN
 
 @dataclass
 class ArchiveRange:
+    """The archive's admitted range ``[start, end)`` of ``time_normal``, read in zone ``tz``."""
+
     start: datetime = ARCHIVE_START
     end: datetime = ARCHIVE_END
     tz: str = "UTC"
@@ -152,6 +154,7 @@ def read_archive(spark: SparkSession, archive_root: str, family: str) -> DataFra
 
 
 def read_archive_with_partitions(spark: SparkSession, archive_root: str, family: str) -> DataFrame:
+    """The archive's rows with its ``year`` and ``month`` partition columns, for pruned reads."""
     return read_partitioned(spark, archive_table(archive_root, family), archive_read_schema(ARCHIVE_SCHEMAS[family]))
 
 
