@@ -29,9 +29,14 @@ def day_seconds(day: date) -> int:
 
 
 def spread_for(df: DataFrame, rows_per_key: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Round-robin ``df`` over enough partitions for a generator of ``rows_per_key`` rows each."""
+    """Round-robin ``df`` over enough partitions for a generator of ``rows_per_key`` rows each.
+
+    At least one partition per available core (so small grids still use the
+    whole cluster), at most one per key row (a row's output is not split).
+    """
     n = df.count()
-    parts = max(1, math.ceil(n * rows_per_key / rows_per_task))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(n, max(math.ceil(n * rows_per_key / rows_per_task), cores)))
     return df.repartition(parts)
 
 

@@ -152,32 +152,48 @@ def fill_in_band(spark: SparkSession, folder: str) -> DataFrame:
     return grid.fill_in_band(g, DEFAULT_SEED).select("time", "num_sign", "dimension", "data")
 
 
+def _by_subsystem(values: dict[int, object]):
+    """A column picking each row's value by its ``sub_sys``."""
+    expr = None
+    for sub, value in values.items():
+        expr = F.when(F.col("sub_sys") == sub, F.lit(value)) if expr is None else expr.when(F.col("sub_sys") == sub, F.lit(value))
+    return expr
+
+
 def synthetic_analog_day(spark: SparkSession, folder: str) -> DataFrame:
-    """A stand-in day of readings for subsystems 10 and 80 with the profiles' constants."""
-    bands = read_table(spark, folder, "unit_bands")
-    days = []
-    for sub in (10, 80):
-        prof = PROFILES[sub]
-        signals = _signals(spark, folder, sub).where(code_fits("kks_id_signal"))
-        banded = cat.unit_band_lookup(signals.select("signal_indx", "kks_id_signal", "dimension"), bands)
-        g = grid.signal_time_grid(banded, FIRST_RUN_DAY, prof.step_seconds)
-        g = g.withColumn("num_sign", F.col("signal_indx").cast("int"))
-        c = prof.constants
-        days.append(
-            g.select(
-                "time",
-                F.lit(c["mcs"]).cast("int").alias("mcs"),
-                "num_sign",
-                seeded_in_band("low", "high", DEFAULT_SEED, "time", "num_sign").alias("data"),
-                F.lit(c["bzone"]).cast("smallint").alias("bzone"),
-                F.lit(c["isevnt"]).cast("smallint").alias("isevnt"),
-                F.lit(c["bstate"]).cast("smallint").alias("bstate"),
-                F.lit(c["bsrc"]).cast("smallint").alias("bsrc"),
-                padded_code("kks_id_signal").alias("kks_id_signal"),
-                F.lit(sub).cast("int").alias("sub_sys"),
-            )
-        )
-    return days[0].unionByName(days[1])
+    """A stand-in day of readings for subsystems 10 and 80 with the profiles' constants.
+
+    Both subsystems come from one catalog pass and one band lookup; each
+    signal row generates its own subsystem's grid (5 s or 150 s).
+    """
+    subs = (10, 80)
+    catalog = read_table(spark, folder, "signal_catalog")
+    signals = cat.distinct_signals(cat.select_profile_signals(catalog, subs)).where(code_fits("kks_id_signal"))
+    banded = cat.unit_band_lookup(signals.select("signal_indx", "kks_id_signal", "dimension", "sub_sys"),
+                                  read_table(spark, folder, "unit_bands"))
+    step = _by_subsystem({s: PROFILES[s].step_seconds for s in subs})
+    start = grid.day_seconds(FIRST_RUN_DAY)
+    spread = grid.spread_for(banded, max(PROFILES[s].points_per_day for s in subs))
+    instants = F.explode(F.sequence(F.lit(start), F.lit(start + 86400) - step, step))
+    g = spread.select("*", instants.alias("_t")).select(
+        "*", F.col("_t").cast("int").alias("time"), F.col("signal_indx").cast("int").alias("num_sign")
+    )
+
+    def constant(name: str, dtype: str):
+        return _by_subsystem({s: PROFILES[s].constants[name] for s in subs}).cast(dtype).alias(name)
+
+    return g.select(
+        "time",
+        constant("mcs", "int"),
+        "num_sign",
+        seeded_in_band("low", "high", DEFAULT_SEED, "time", "num_sign").alias("data"),
+        constant("bzone", "smallint"),
+        constant("isevnt", "smallint"),
+        constant("bstate", "smallint"),
+        constant("bsrc", "smallint"),
+        padded_code("kks_id_signal").alias("kks_id_signal"),
+        F.col("sub_sys").cast("int").alias("sub_sys"),
+    )
 
 
 def synthetic_discrete_day(spark: SparkSession, folder: str) -> DataFrame:
