@@ -227,3 +227,20 @@ def test_stream_batches_archive_each_row_once(spark, work_root):
     load_batch(spark, second, work_root, 1)
     got = [(r[0], r[4]) for r in archive_rows(spark, work_root)]
     assert sorted(got, key=str) == sorted([(T1, 1.0), (T1, None), (T1 + 5, 1.0), (T1 + 10, 1.0)], key=str)
+
+
+def test_dedupe_rewrites_only_dirty_loads_in_range(spark, work_root, small_folder):
+    from voltarc.plans.archive_jobs import dedupe_archive, seed_archive
+
+    existing = read_table(spark, small_folder, "analog_archive")
+    seed_archive(existing, work_root)
+    before = read_archive(spark, work_root, "analog")
+    days = sorted({r.load_day for r in before.select("load_day").distinct().collect()})
+    mid = days[len(days) // 2]
+    keys = dedupe_archive(spark, work_root, "analog", first_day=mid)
+    assert all(d >= mid for _, d in keys)
+    after = read_archive(spark, work_root, "analog")
+    late = F.col("load_day") >= F.lit(mid)
+    assert after.where(late).count() == before.where(late).distinct().count()
+    assert after.where(~late).exceptAll(before.where(~late)).count() == 0
+    assert before.where(~late).count() == after.where(~late).count()
