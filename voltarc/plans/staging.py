@@ -60,7 +60,9 @@ def analog_event_tables(readings: DataFrame, sub_sys: int = 10, page_copy_to: in
     page_keys = set(keys)
     if page_copy_to is not None:
         page_keys |= {(page_copy_to, d) for _, d in keys}
-        pages = pages.unionByName(pages.withColumn("sub_sys", F.lit(page_copy_to).cast("int")))
+        # One distinct, emitted under both subsystems.
+        both = F.explode(F.array(F.col("sub_sys"), F.lit(page_copy_to).cast("int")))
+        pages = pages.select("time_page", both.alias("sub_sys"), "load_day")
     return StagingTables(
         ANALOG, keys,
         {EVENT: (good, keys), STATE: (event_to_state(good, step), keys), PAGES: (pages, page_keys)},
