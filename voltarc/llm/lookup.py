@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 QUESTIONS = "bucket int, ids binary, orders binary, counts binary, hashes binary"
-ANSWERS = "key long, bucket int, flags binary"
 
 
 def bucket_count(spark: SparkSession) -> int:
@@ -55,42 +54,68 @@ def questions(rows: np.ndarray, buckets: np.ndarray, hashes: np.ndarray, ids: np
         ["bucket", "ids", "orders", "counts", "hashes"])
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The indices of several ranges, end to end."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(int(lengths.sum()))
+
+
+def _column(table: pa.Table, name: str, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype)
+
+
 def answers(asked: DataFrame, kind: type, verdict: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """Flags the windows for which ``verdict(hashes, ids, orders)`` holds; per text, a list of (bucket, flags).
+    """Flags the windows for which ``verdict(hashes, ids, orders)`` holds: ``key`` and ``flagged``, one row per text.
 
-    ``kind`` is the numpy type of the hashes. Texts without a flagged window get no row.
+    ``kind`` is the numpy type of the hashes. Texts without a flagged window get
+    no row. Answers travel packed by the texts they go to, as questions do by bucket.
     """
+    homes = bucket_count(asked.sparkSession)
 
     def judge(table: pa.Table) -> pa.Table:
-        join = lambda name, dtype: np.frombuffer(b"".join(table.column(name).to_pylist()), dtype)
-        ids, counts = join("ids", np.int64), join("counts", np.int32)
+        ids, counts = _column(table, "ids", np.int64), _column(table, "counts", np.int32).astype(np.int64)
         of = np.repeat(np.arange(len(ids)), counts)
-        flags = verdict(join("hashes", kind), ids[of], join("orders", np.int64)[of])
-        ends = np.r_[0, np.cumsum(counts, dtype=np.int64)]
-        some = np.add.reduceat(flags, ends[:-1], dtype=np.int64) > 0
-        sent, lengths = flags[some[of]].astype(np.uint8), counts[some]
-        bucket = np.full(int(some.sum()), table.column("bucket")[0].as_py(), np.int32)
-        return pa.table([pa.array(ids[some]), pa.array(bucket), _cells(sent, np.r_[0, np.cumsum(lengths, dtype=np.int64)])], ["key", "bucket", "flags"])
-
-    found = asked.groupBy("bucket").applyInArrow(judge, ANSWERS)
-    return found.groupBy("key").agg(F.collect_list(F.struct("bucket", "flags")).alias("flagged"))
-
-
-def flags_of(flagged: pa.Array, rows: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+        flags = verdict(_column(table, "hashes", kind), ids[of], _column(table, "orders", np.int64)[of])
+        starts = np.cumsum(counts) - counts
+        some = np.flatnonzero(np.add.reduceat(flags, starts, dtype=np.int64))
+        home = ids[some] % homes
+        turn = np.argsort(home, kind="stable")
+        some, home = some[turn], home[turn]
+        cuts = np.r_[np.flatnonzero(np.r_[True, home[1:] != home[:-1]][: len(home)]), len(home)]
+        ends = np.r_[0, np.cumsum(counts[some])]
+        return pa.table({
+            "home": pa.array(home[cuts[:-1]].astype(np.int32)),
+            "bucket": pa.array(np.full(len(cuts) - 1, table.column("bucket")[0].as_py(), np.int32)),
+            "ids": _cells(ids[some], cuts), "counts": _cells(counts[some].astype(np.int32), cuts),
+            "flags": _cells(flags[_ranges(starts[some], counts[some])].astype(np.uint8), ends[cuts])})
+
+    def gather(table: pa.Table) -> pa.Table:
+        ids, counts = _column(table, "ids", np.int64), _column(table, "counts", np.int32)
+        buckets = np.repeat(table.column("bucket").to_numpy(), [len(x) // 8 for x in table.column("ids").to_pylist()])
+        turn = np.argsort(ids, kind="stable")
+        ids, lengths = ids[turn], counts[turn].astype(np.int64)
+        cuts = np.r_[np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]][: len(ids)]), len(ids)]
+        flags = _column(table, "flags", np.uint8)[_ranges((np.cumsum(counts, dtype=np.int64) - counts)[turn], lengths)]
+        return pa.table({"key": pa.array(ids[cuts[:-1]]), "buckets": _cells(buckets[turn].astype(np.int32), cuts),
+                         "counts": _cells(counts[turn], cuts), "flags": _cells(flags, np.r_[0, np.cumsum(lengths)][cuts])})
+
+    packed = asked.groupBy("bucket").applyInArrow(judge, "home int, bucket int, ids binary, counts binary, flags binary")
+    found = packed.groupBy("home").applyInArrow(gather, "key long, buckets binary, counts binary, flags binary")
+    return found.select("key", F.struct("buckets", "counts", "flags").alias("flagged"))
+
+
+def flags_of(flagged: pa.StructArray, rows: np.ndarray, buckets: np.ndarray) -> np.ndarray:
     """The flag of every window, given those windows' texts and buckets in the order in which they were asked."""
     out = np.zeros(len(rows), bool)
-    lists = flagged.filter(flagged.is_valid())
-    parts = lists.flatten()
-    if not len(parts) or not len(rows):
+    known = np.flatnonzero(flagged.is_valid().to_numpy(zero_copy_only=False))
+    if not len(known) or not len(rows):
         return out
+    cells = pa.table(flagged.take(pa.array(known)).flatten(), ["buckets", "counts", "flags"])
     width = int(buckets.max()) + 1
     turn = np.argsort(buckets, kind="stable")
     turn = turn[np.argsort(rows[turn].astype(np.uint16), kind="stable")]
     place = rows[turn] * width + buckets[turn]
-    holders = np.repeat(np.flatnonzero(flagged.is_valid().to_numpy(zero_copy_only=False)), lists.value_lengths().to_numpy())
-    cells = parts.field("flags")
-    lengths = np.fromiter(map(len, cells.to_pylist()), np.int64, len(cells))
-    first = np.searchsorted(place, holders * width + parts.field("bucket").to_numpy())
-    at = np.repeat(first - (np.cumsum(lengths) - lengths), lengths) + np.arange(int(lengths.sum()))
-    out[turn[at]] = np.frombuffer(b"".join(cells.to_pylist()), np.uint8) > 0
+    holders = np.repeat(known, [len(x) // 4 for x in cells.column("buckets").to_pylist()])
+    first = np.searchsorted(place, holders * width + _column(cells, "buckets", np.int32))
+    at = _ranges(first, _column(cells, "counts", np.int32).astype(np.int64))
+    out[turn[at]] = _column(cells, "flags", np.uint8) > 0
     return out
