@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from voltarc.llm.bpe import Vocabulary, decode, default_vocabulary, encode
@@ -18,14 +19,15 @@ def odd_texts():
     r = random.Random(8)
     parts = ["the ", "Straße", "don't", " 'LL", "\n\n", "  ", "\t", "aaaa", "ab" * 9, "é", "é", "日本", "🎉👩‍👩‍👧", "\x00", "\x1c", "\x85", " ", "　", "12٣", "½",
              "<|endoftext|>", "<|endof", "()[]", "token=", "​", "ǅ", "_x_", "\r\n", "﻿", "\U0010ffff"]
-    return ["", " ", *parts, *("".join(r.choices(parts, k=r.randint(1, 30))) for _ in range(400)), "ha" * 20000, "word " * 20000]
+    parts += ["plain ascii  text's\n", "\x1f \x1c\x0b x"]
+    return ["", " ", *map(chr, range(256)), "".join(map(chr, range(128))), *parts, *("".join(r.choices(parts, k=r.randint(1, 30))) for _ in range(400)), "ha" * 20000, "word " * 20000]
 
 
 def test_same_as_library(library):
     own = Vocabulary(open(default_vocabulary(), encoding="utf-8").read())
     texts = odd_texts()
     for text, ids in zip(texts, own.encode(texts), strict=True):
-        assert ids == library.encode(text, add_special_tokens=False).ids, text[:100]
+        assert np.frombuffer(ids, np.int32).tolist() == library.encode(text, add_special_tokens=False).ids, text[:100]
 
 
 def test_round_trip_in_tables(spark, library):

@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -28,8 +29,10 @@ from .text import text_blocks
 
 #: How the byte-level pre-tokenizer splits text into words.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The same for texts of ASCII characters only, which are split faster so.
+ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 #: A task remembers the ids of up to this many words.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 400_000
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -64,10 +67,10 @@ class Vocabulary:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(table), np.uint8)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if added else None
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def merge(self, words: Iterable[str]) -> list[tuple[int, ...]]:
-        """The ids of each word, by one pass over the pairs of all words in ascending order of rank."""
+    def merge(self, words: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each word as 32-bit integers, by one pass over the pairs of all words in ascending order of rank."""
         ids, bounds = [-1], [1]
         for word in words:
             ids += map(self.of_byte.__getitem__, word.encode())
@@ -75,38 +78,51 @@ class Vocabulary:
             bounds.append(len(ids))
         before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
         places: dict[int, list[int]] = defaultdict(list)
-        ranks = self.ranks
+        rank_of = self.ranks.get
         for k, pair in enumerate(zip(ids, ids[1:])):
-            if (rank := ranks.get(pair)) is not None:
+            if (rank := rank_of(pair)) is not None:
                 places[rank].append(k)
         waiting = list(places)
         heapq.heapify(waiting)
+
+        def found(rank: int | None, at: int) -> None:
+            if rank is not None:
+                if rank not in places:
+                    heapq.heappush(waiting, rank)
+                places[rank].append(at)
+
         while waiting:
             rank = heapq.heappop(waiting)
             left, right, merged = self.pairs[rank]
-            for k in sorted(places.pop(rank)):
+            positions = places.pop(rank)
+            for k in sorted(positions) if left == right else positions:  # only such pairs can overlap; the leftmost wins
                 if ids[k] != left or ids[j := after[k]] != right:
-                    continue  # an overlapping merge took one of the two
+                    continue  # another merge took one of the two
                 ids[k], ids[j] = merged, -2
-                end, start = after[j], before[k]
+                start, end = before[k], after[j]
                 after[k], before[end] = end, k
-                for at, pair in ((start, (ids[start], merged)), (k, (merged, ids[end]))):
-                    if (new := ranks.get(pair)) is not None:
-                        if new not in places:
-                            heapq.heappush(waiting, new)
-                        places[new].append(at)
-        return [tuple(x for x in ids[a : b - 1] if x != -2) for a, b in zip(bounds, bounds[1:])]
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The ids of each text. Strings of added tokens in a text become these tokens."""
-        split = [[WORD.findall(part) if k % 2 == 0 else part for k, part in enumerate(self.marks.split(t) if self.marks else [t])] for t in texts]
+                found(rank_of((ids[start], merged)), start)
+                found(rank_of((merged, ids[end])), k)
+        flat = np.array(ids, np.int32)
+        kept = flat != -2
+        cuts = np.r_[0, np.cumsum(kept)][bounds] * 4
+        data = flat[kept].tobytes()
+        return (data[a : b - 4] for a, b in zip(cuts.tolist(), cuts[1:].tolist()))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit integers. Strings of added tokens in a text become these tokens."""
+        split = []
+        for text in texts:
+            words = (ASCII_WORD if text.isascii() else WORD).findall
+            split.append([part if k % 2 else words(part) for k, part in enumerate(self.marks.split(text) if self.marks else [text])])
         met = set(chain.from_iterable(part for parts in split for part in parts[::2]))
         if len(self.known) + len(met) > REMEMBERED_WORDS:
             self.known = {w: self.known[w] for w in met if w in self.known}
         new = [w for w in met if w not in self.known]
         self.known.update(zip(new, self.merge(new)))
         known = self.known.__getitem__
-        return [list(chain.from_iterable((self.added[part],) if k % 2 else chain.from_iterable(map(known, part)) for k, part in enumerate(parts))) for parts in split]
+        mark = lambda part: self.added[part].to_bytes(4, "little")
+        return [b"".join(mark(part) if k % 2 else b"".join(map(known, part)) for k, part in enumerate(parts)) for parts in split]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """Texts of lists of ids that lie end to end. Bytes that are no UTF-8 become U+FFFD."""
@@ -141,8 +157,8 @@ def encode(docs: DataFrame, vocabulary_file: str, keep: list[str]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _, _ in text_blocks(batches):
             ids = _vocabulary(name).encode([x or "" for x in rows.column("text").to_pylist()])
-            offsets = np.r_[0, np.cumsum([len(x) for x in ids])].astype(np.int32)
-            flat = np.fromiter(chain.from_iterable(ids), np.int32, int(offsets[-1]))
+            offsets = np.r_[0, np.cumsum([len(x) // 4 for x in ids])].astype(np.int32)
+            flat = np.frombuffer(b"".join(ids), np.int32)
             yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in keep), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))], [*keep, "ids"])
 
     schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep), "ids array<int>"])
