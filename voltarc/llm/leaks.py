@@ -22,6 +22,7 @@ from ..tables import table_path
 from .text import LETTER_OR_DIGIT, LOWER, covered, span_hashes, sums_by_row, text_blocks, text_bytes, word_spans
 
 _RESULT = "n_words long, n_hit long, items array<string>, longest_match long, longest_at long, hits binary"
+_ADDED = [x.split()[0] for x in _RESULT.split(", ")]
 
 
 @dataclass
@@ -162,8 +163,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, keep: li
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z
     lower-cased. An item of fewer words counts as one window, one without words
     or without ``item_id`` as none; a null text has no words. ``keep`` names the
-    columns of ``docs`` to return (all by default; they must not clash with the
-    added ones). Added are ``n_words``, ``n_hit``, ``items`` (sorted ids of items
+    columns of ``docs`` to return (all by default; the added ones replace any of
+    the same name). Added are ``n_words``, ``n_hit``, ``items`` (sorted ids of items
     that occur), ``longest_match`` and ``longest_at`` (words of the longest
     verbatim match, and the document word where it begins; null without one) and
     ``hits`` (a bit for each word).
@@ -171,7 +172,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, keep: li
     The benchmark is sent to the executors in parts of at most ``part_bytes``
     bytes of text. Each further part takes one more pass, written out between.
     """
-    keep = docs.columns if keep is None else keep
+    keep = [c for c in (docs.columns if keep is None else keep) if c not in _ADDED]
     parts = list(_read_items(benchmark, part_bytes)) or [_Items(np.empty(0, str), np.empty(0, np.uint64), np.zeros(1, np.int64))]
     if len(parts) > 1:
         ensure_checkpoint_dir(docs.sparkSession)
@@ -186,11 +187,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, keep: li
 
 def _pass(docs: DataFrame, items: _Items, window: int, keep: list[str], resumed: bool) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(items)
-    added = [x.split()[0] for x in _RESULT.split(", ")]
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
-            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in keep), *_marks(rows, data, offsets, sent.value, window, resumed)], [*keep, *added])
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in keep), *_marks(rows, data, offsets, sent.value, window, resumed)], [*keep, *_ADDED])
 
     schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep), _RESULT])
     return docs.mapInArrow(mark, schema)
