@@ -3,8 +3,9 @@
 Documents with equal shingle sets are put together first. For the distinct sets,
 bands of minima propose candidates, packed low bits of the minima estimate their
 similarity, and what passes is confirmed on the full sets. A bucket of candidates
-never turns into all its pairs: its members are compared with one of them, the
-hub, and only members that are still in another component go on to the next hub.
+never turns into all its pairs: its members are first compared with one of them,
+the hub. Then only members outside the bucket's main component are compared with
+those of other components, or with one hub after the other where they are many.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ _PACKED = BANDS * BAND_ROWS * _BITS // 64
 _MULTIPLIERS, _MASKS = np.random.default_rng(7).integers(0, 1 << 32, (2, BANDS * BAND_ROWS), dtype=np.uint32) | np.uint32(1)
 #: An estimate this far below the threshold is over five standard errors off.
 _MARGIN = 0.22
-#: Buckets with at most so many members left are compared in full.
-_SMALL_BUCKET = 16
+#: A bucket is finished at once when so many comparisons between its components are enough.
+_AT_ONCE = 100_000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,20 +154,19 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
     texts = docs.join(nodes, docs["doc_id"] == nodes["node"]).select("node", "text").checkpoint()
     bits = sets.join(nodes, "node").select("node", "bits")
     links, labels = None, nodes.withColumn("label", F.col("node"))
-    while True:
+    while not live.isEmpty():
         named = live.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
-        hubs = named.groupBy("band").agg(F.min(F.struct("node", "label")).alias("hub"), F.count("*").alias("n"), F.min("label").alias("x"), F.max("label").alias("y")).where("x < y").drop("x", "y")
-        left = named.join(hubs, "band").checkpoint()
-        if left.isEmpty():
-            break
-        by_hub = left.where((F.col("label") != F.col("hub.label")) & ((F.col("n") > _SMALL_BUCKET) | F.lit(links is None))).select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
-        few = left.where(F.col("n") <= _SMALL_BUCKET) if links is not None else left.limit(0)
-        other = few.select("band", F.col("node").alias("b"), F.col("label").alias("label_b"))
-        pairs = by_hub.union(few.join(other, "band").where("node > b and label != label_b").select(F.col("node").alias("a"), "b")).distinct()
+        by_label = named.groupBy("band", "label").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+        buckets = by_label.groupBy("band").agg(F.min(F.struct("node", "label")).alias("hub"), F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("n"))
+        cost = (F.col("n") - F.col("main.n")) * F.col("n")
+        left = named.join(buckets.where(F.col("n") > F.col("main.n")).withColumn("at_once", (cost <= _AT_ONCE) & F.lit(links is not None)), "band").checkpoint()
+        with_hub = left.where(~F.col("at_once") & (F.col("label") != F.col("hub.label"))).select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
+        rest, others = (x.select("band", F.col("node").alias(c), F.col("label").alias(f"label_{c}")) for x, c in ((left.where("at_once and label != main.label"), "a"), (left.where("at_once"), "b")))
+        pairs = with_hub.union(rest.join(others, "band").where("label_a != label_b").select(F.greatest("a", "b"), F.least("a", "b"))).distinct()
         side = lambda df, value, x: df.select(F.col("node").alias(x), F.col(value).alias(f"{value}_{x}"))
         likely = pairs.join(side(bits, "bits", "a"), "a").join(side(bits, "bits", "b"), "b").where(estimated_similarity("bits_a", "bits_b") >= percent / 100 - _MARGIN).select("a", "b")
         found = _confirmed(likely.join(side(texts, "text", "a"), "a").join(side(texts, "text", "b"), "b"), width, percent).checkpoint()
-        live = left.where((F.col("node") > F.col("hub.node")) & ((F.col("n") > _SMALL_BUCKET) | F.lit(links is None))).select("node", "band")
+        live = left.where(~F.col("at_once") & (F.col("node") > F.col("hub.node"))).select("node", "band")
         links = found if links is None else links.union(found)
         labels = components(links)
     of_set = sets.select("set_hash", "n_shingles", "node").join(labels, "node", "left").select("set_hash", "n_shingles", F.coalesce("label", "node").alias("component_id"))
