@@ -17,12 +17,12 @@ Inputs are Parquet folders read under the declared schemas; the session's
 from __future__ import annotations
 
 import argparse
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from .plans import archive, daily, staging
-from .profiles import ANALOG, DISCRETE
+from .profiles import ANALOG, ARCHIVE_END, ARCHIVE_START, DISCRETE
 from .schemas import ANALOG_EVENT, ANALOG_STATE, DISCRETE_EVENT_RAW, DISCRETE_STATE_RAW, PAGE_INDEX
 from .sources.layout import PAGES
 from .sources.staged import staged_scan
@@ -69,15 +69,20 @@ def parse_args(argv=None) -> argparse.Namespace:
     b.add_argument("--last", required=True, type=_day)
     b.add_argument("--run-name", default=None)
     b.add_argument("--days-per-pass", type=int, default=None)
+
+    for command in (d, a, b):
+        command.add_argument("--archive-start", type=datetime.fromisoformat, default=ARCHIVE_START, help="first instant the archive admits (UTC)")
+        command.add_argument("--archive-end", type=datetime.fromisoformat, default=ARCHIVE_END, help="first instant after the archive's range (UTC)")
     return p.parse_args(argv)
 
 
 def main(argv=None) -> None:
     args = parse_args(argv)
     spark = SparkSession.builder.appName(f"voltarc-{args.command}").getOrCreate()
+    rng = archive.ArchiveRange(args.archive_start, args.archive_end) if "archive_start" in args else None
     if args.command == "daily":
         result = daily.run_day(spark, spark.read.schema(ANALOG_EVENT).parquet(args.analog),
-                               spark.read.schema(DISCRETE_EVENT_RAW).parquet(args.discrete), args.root, args.day)
+                               spark.read.schema(DISCRETE_EVENT_RAW).parquet(args.discrete), args.root, args.day, rng)
         result.show(truncate=False)
     elif args.command == "stage":
         if args.shape == "discrete":
@@ -89,13 +94,13 @@ def main(argv=None) -> None:
             staging.stage_analog_snapshots(spark.read.schema(ANALOG_EVENT).parquet(args.readings), pages, args.root)
     elif args.command == "archive":
         keys = archive.archive_staged(spark, args.root, args.archive, args.family, first_day=args.first,
-                                      last_day=args.last, mode=args.mode)
+                                      last_day=args.last, mode=args.mode, rng=rng)
         archive.load_report(spark, args.archive, args.family, keys).show(truncate=False)
     elif args.command == "backfill":
         event = spark.read.schema(READ_SCHEMAS[(args.family, "event")]).parquet(args.event)
         state = spark.read.schema(READ_SCHEMAS[(args.family, "state")]).parquet(args.state)
         loaded = archive.backfill(spark, {args.family: (event, state)}, args.archive, args.first, args.last,
-                                  run_name=args.run_name, days_per_pass=args.days_per_pass)
+                                  run_name=args.run_name, days_per_pass=args.days_per_pass, rng=rng)
         if loaded[args.family]:
             archive.load_report(spark, args.archive, args.family, loaded[args.family]).show(truncate=False)
 

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from .codes import code_fits, padded_code
 
-_QUOTED = '"(?:[^"]|"")*"'
-_PLAIN = '[^,"]*'
+# Possessive quantifiers: no backtracking, so fields and lines of any length match without deep recursion.
+_QUOTED = '"(?:[^"]++|"")*+"'
+_PLAIN = '[^,"]*+'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
 # A whole line of well-formed fields.
-WELL_FORMED = f"^{_FIELD}(?:,{_FIELD})*$"
+WELL_FORMED = f"^{_FIELD}(?:,{_FIELD})*+$"
 # One field preceded by its separator; matched over "," + line, so every field has one.
 FIELD_WITH_SEPARATOR = f",({_FIELD})"
 
@@ -51,14 +52,23 @@ def field_values(clean: Column) -> Column:
     return F.when(clean.rlike(WELL_FORMED), F.transform(split_fields(clean), field_value))
 
 
+# Spark's cast would also take Java's type suffixes, as in ``1.5d``.
+_FLOAT = r"(?i)^\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|nan|inf|infinity)\s*$"
+
+
+def _cast(text: Column, target: str) -> Column:
+    value = text.try_cast(target)
+    return F.when(text.rlike(_FLOAT), value) if target in ("float", "double") else value
+
+
 def typed(text: Column, target: str) -> Column:
     if target == "code":
         return F.when(code_fits(text), padded_code(text))
-    return text.try_cast(target)
+    return _cast(text, target)
 
 
 def value_ok(text: Column, target: str) -> Column:
     """True when the field is NULL or parses as its type (codes: fit the width)."""
     if target == "code":
         return code_fits(text)
-    return text.isNull() | text.try_cast(target).isNotNull()
+    return text.isNull() | _cast(text, target).isNotNull()

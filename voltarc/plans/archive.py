@@ -169,18 +169,19 @@ def archive_staged(
     mode: str = "replace",
     rng: ArchiveRange = ArchiveRange(),
 ) -> set[tuple[int, date]]:
-    """Archive staged days of one family: the given keys (each must exist) or a range of load days."""
+    """Archive staged days of one family: the given keys, or every subsystem on every day of a range.
+
+    Each of these must have been staged; a missing one raises. A staged day
+    without rows replaces its archived rows like any other.
+    """
     ev_schema, st_schema = STAGED_SCHEMAS[family]
-    subs = FAMILY_SUBSYSTEMS[family]
-    if keys is not None:
-        keys = set(keys)
-        event = staged_scan(spark, staging_root, family, EVENT, ev_schema, keys=keys)
-        state = staged_scan(spark, staging_root, family, STATE, st_schema, keys=keys)
-    else:
-        event = staged_scan(spark, staging_root, family, EVENT, ev_schema, first_day=first_day, last_day=last_day)
-        state = staged_scan(spark, staging_root, family, STATE, st_schema, first_day=first_day, last_day=last_day)
-        event = event.where(F.col("sub_sys").isin(list(subs)))
-        state = state.where(F.col("sub_sys").isin(list(subs)))
+    if keys is None:
+        if first_day is None or last_day is None:
+            raise ValueError("archive_staged needs keys, or a first and a last day")
+        keys = {(s, d) for s in FAMILY_SUBSYSTEMS[family] for d in _days(first_day, last_day)}
+    keys = set(keys)
+    event = staged_scan(spark, staging_root, family, EVENT, ev_schema, keys=keys)
+    state = staged_scan(spark, staging_root, family, STATE, st_schema, keys=keys)
     return archive_load(event, state, archive_root, family, mode, rng, run_keys=keys)
 
 
@@ -225,6 +226,7 @@ def backfill(
     days it covers. With ``run_name`` the run records completed days, and a
     restart with the same name skips them and redoes any day that was stopped
     part-way, which replacement makes safe: no day ends missing or doubled.
+    Days without input are not recorded, so rows that arrive later are loaded.
     """
     loaded: dict[str, set] = {}
     for family, (event, state) in inputs.items():
@@ -241,7 +243,7 @@ def backfill(
             keys = run_keys_of(ev, st)
             loaded[family] |= archive_load(ev, st, archive_root, family, "replace", rng, run_keys=keys)
             if run_name:
-                record_days(spark, archive_root, family, run_name, chunk)
+                record_days(spark, archive_root, family, run_name, {d for _, d in keys})
     return loaded
 
 
@@ -284,14 +286,16 @@ def load_report(spark: SparkSession, archive_root: str, family: str, keys: Itera
 
 
 def archive_analog(spark: SparkSession, staging_root: str, archive_root: str, days: Iterable[date],
-                   sub_systems: Iterable[int] = (10, 80), mode: str = "replace") -> set[tuple[int, date]]:
+                   sub_systems: Iterable[int] = (10, 80), mode: str = "replace",
+                   rng: ArchiveRange = ArchiveRange()) -> set[tuple[int, date]]:
     """Archive the staged analog days (each must exist) of the given subsystems."""
     keys = {(s, d) for s in sub_systems for d in days}
-    return archive_staged(spark, staging_root, archive_root, ANALOG, keys=keys, mode=mode)
+    return archive_staged(spark, staging_root, archive_root, ANALOG, keys=keys, mode=mode, rng=rng)
 
 
 def archive_discrete(spark: SparkSession, staging_root: str, archive_root: str, days: Iterable[date],
-                     sub_systems: Iterable[int] = (16, 85), mode: str = "replace") -> set[tuple[int, date]]:
+                     sub_systems: Iterable[int] = (16, 85), mode: str = "replace",
+                   rng: ArchiveRange = ArchiveRange()) -> set[tuple[int, date]]:
     """Archive the staged discrete days (each must exist) of the given subsystems."""
     keys = {(s, d) for s in sub_systems for d in days}
-    return archive_staged(spark, staging_root, archive_root, DISCRETE, keys=keys, mode=mode)
+    return archive_staged(spark, staging_root, archive_root, DISCRETE, keys=keys, mode=mode, rng=rng)

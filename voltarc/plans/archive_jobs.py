@@ -301,6 +301,8 @@ def backfill_archive(spark: SparkSession, folder: str) -> DataFrame:
     inputs = {ANALOG: _analog_inputs(spark, folder), DISCRETE: _discrete_inputs(spark, folder)}
     loaded = jobs.backfill(spark, inputs, root, BACKFILL_FIRST, BACKFILL_LAST, run_name="backfill")
     reports = [jobs.load_report(spark, root, fam, keys) for fam, keys in loaded.items() if keys]
+    if not reports:
+        return jobs.load_report(spark, root, ANALOG, ())
     return reports[0].unionByName(reports[1]) if len(reports) == 2 else reports[0]
 
 

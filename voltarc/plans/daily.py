@@ -8,30 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..profiles import ANALOG, DISCRETE
-from ..schemas import ANALOG_EVENT, ANALOG_STATE
+from ..schemas import ANALOG_EVENT, ANALOG_STATE, DISCRETE_STATE
 from ..sources.layout import EVENT, PAGES, STATE
 from ..sources.staged import staged_scan
 from . import staging
-from .archive import archive_staged, read_archive_with_partitions
+from .archive import ArchiveRange, archive_staged, read_archive_with_partitions
 
 
-def run_day(spark: SparkSession, analog_readings: DataFrame, discrete_readings: DataFrame, root: str, day: date) -> DataFrame:
+def run_day(spark: SparkSession, analog_readings: DataFrame, discrete_readings: DataFrame, root: str, day: date,
+            rng: ArchiveRange = ArchiveRange()) -> DataFrame:
     """Stage 10 (event-first), 80 (snapshots), 16 and 85 (hourly) for ``day``, then archive them.
 
     Staging finishes before the archive loads start, and the loads read only
-    what this run staged. Every write replaces the day, so a rerun gives the
-    same archive and leaves other days untouched. Returns, per subsystem,
-    the rows staged and the rows archived.
+    what this run staged. Every write replaces the day of all four subsystems,
+    also of one that has no rows this time, and leaves other days untouched.
+    ``rng`` is the range that the archive admits. Returns, per subsystem, the
+    rows staged and the rows archived.
     """
     on_day = F.col("load_day") == F.lit(day)
     analog = analog_readings.where(on_day)
     discrete = discrete_readings.where(on_day)
 
     # Subsystems 10 and 80 share one write per kind; 80 copies the pages 10 derives in the same run.
-    events = staging.analog_event_tables(analog, sub_sys=10, page_copy_to=None)
-    snapshots = staging.analog_snapshot_tables(analog, events.tables[PAGES][0], sub_sys=80)
+    events = staging.analog_event_tables(analog, sub_sys=10, page_copy_to=None, days=[day])
+    snapshots = staging.analog_snapshot_tables(analog, events.tables[PAGES][0], sub_sys=80, days=[day])
     staging.write_staging(root, events, snapshots)
-    staging.write_staging(root, staging.discrete_tables(discrete))
+    staging.write_staging(root, staging.discrete_tables(discrete, days=[day]))
 
     staged_counts = []
     for sub, kind, schema in ((10, EVENT, ANALOG_EVENT), (80, STATE, ANALOG_STATE)):
@@ -39,15 +41,13 @@ def run_day(spark: SparkSession, analog_readings: DataFrame, discrete_readings:
             staged_scan(spark, root, ANALOG, kind, schema, first_day=day, last_day=day).where(F.col("sub_sys") == sub)
             .groupBy("sub_sys", "load_day").count()
         )
-    from ..schemas import DISCRETE_STATE
-
     staged_counts.append(
         staged_scan(spark, root, DISCRETE, STATE, DISCRETE_STATE, first_day=day, last_day=day)
         .groupBy("sub_sys", "load_day").count()
     )
 
     for family in (ANALOG, DISCRETE):
-        archive_staged(spark, root, f"{root}/archive", family, first_day=day, last_day=day)
+        archive_staged(spark, root, f"{root}/archive", family, first_day=day, last_day=day, rng=rng)
 
     archived = None
     for family in (ANALOG, DISCRETE):

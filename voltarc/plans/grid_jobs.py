@@ -15,6 +15,7 @@ from ..functions.seeded import seeded_in_band
 from ..operators import catalog as cat
 from ..operators import grid
 from ..profiles import DEFAULT_SEED, FIRST_RUN_DAY, PROFILES
+from ..session import new_run_folder
 from ..tables import read_table
 
 SPINE_STEPS = [1, 5, 150, 3600]
@@ -160,6 +161,12 @@ def _by_subsystem(values: dict[int, object]):
     return expr
 
 
+def _with_storable_codes(signals: DataFrame, job: str) -> DataFrame:
+    """The signals whose codes fit the staged tables; the others are written to a quarantine of this run."""
+    signals.where(~code_fits("kks_id_signal")).write.parquet(f"{new_run_folder(signals.sparkSession, job)}/quarantined_signals")
+    return signals.where(code_fits("kks_id_signal"))
+
+
 def synthetic_analog_day(spark: SparkSession, folder: str) -> DataFrame:
     """A stand-in day of readings for subsystems 10 and 80 with the profiles' constants.
 
@@ -168,7 +175,7 @@ def synthetic_analog_day(spark: SparkSession, folder: str) -> DataFrame:
     """
     subs = (10, 80)
     catalog = read_table(spark, folder, "signal_catalog")
-    signals = cat.distinct_signals(cat.select_profile_signals(catalog, subs)).where(code_fits("kks_id_signal"))
+    signals = _with_storable_codes(cat.distinct_signals(cat.select_profile_signals(catalog, subs)), "synthetic_analog_day")
     banded = cat.unit_band_lookup(signals.select("signal_indx", "kks_id_signal", "dimension", "sub_sys"),
                                   read_table(spark, folder, "unit_bands"))
     step = _by_subsystem({s: PROFILES[s].step_seconds for s in subs})
@@ -201,7 +208,7 @@ def synthetic_discrete_day(spark: SparkSession, folder: str) -> DataFrame:
     out = None
     for sub in (16, 85):
         c = PROFILES[sub].constants
-        signals = _signals(spark, folder, sub).where(code_fits("kks_id_signal"))
+        signals = _with_storable_codes(_signals(spark, folder, sub), "synthetic_discrete_day")
         pages = grid.jitter_pages(
             grid.hourly_pages(spark.createDataFrame([(sub, FIRST_RUN_DAY)], "sub_sys int, load_day date")),
             DEFAULT_SEED,

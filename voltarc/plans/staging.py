@@ -12,6 +12,7 @@ The readings may be real data or a stand-in day built by ``plans.grid_jobs``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -47,14 +48,21 @@ class StagingTables:
     quarantine: dict[str, DataFrame] = field(default_factory=dict)
 
 
+def _keys(rows: DataFrame, sub_systems: Iterable[int], days: Iterable[date] | None) -> set[tuple[int, date]]:
+    """The loads that a run replaces: every subsystem on every given day, or those that have rows."""
+    return run_keys_of(rows) if days is None else {(s, d) for s in sub_systems for d in days}
+
+
 def analog_event_tables(readings: DataFrame, sub_sys: int = 10, page_copy_to: int | None = 80,
-                        step: int = ANALOG_PAGE_STEP) -> StagingTables:
+                        step: int = ANALOG_PAGE_STEP, days: Iterable[date] | None = None) -> StagingTables:
     """Event-first staging: events, state (on-page events) and the page index derived from them.
 
     The page index is also copied to ``page_copy_to`` for the same days.
+    ``days`` names the load days that are replaced, also those without rows;
+    by default they are the days found in ``readings``, which takes one more read.
     """
     rows = readings.where(F.col("sub_sys") == sub_sys).select(*ANALOG_EVENT_COLUMNS)
-    keys = run_keys_of(rows)
+    keys = _keys(rows, [sub_sys], days)
     good, bad = split_by_code(rows)
     pages = distinct_time_pages(good, step).select(*PAGE_COLUMNS)
     page_keys = set(keys)
@@ -70,14 +78,15 @@ def analog_event_tables(readings: DataFrame, sub_sys: int = 10, page_copy_to: in
     )
 
 
-def analog_snapshot_tables(readings: DataFrame, pages: DataFrame, sub_sys: int = 80) -> StagingTables:
+def analog_snapshot_tables(readings: DataFrame, pages: DataFrame, sub_sys: int = 80,
+                           days: Iterable[date] | None = None) -> StagingTables:
     """State-only staging: every reading is a snapshot (``time_page = time``); events stay empty.
 
     ``pages`` supplies the page index (load_day, time_page) to copy for each
-    staged day, labelled with ``sub_sys``.
+    staged day, labelled with ``sub_sys``. ``days`` as in ``analog_event_tables``.
     """
     rows = readings.where(F.col("sub_sys") == sub_sys).select(*ANALOG_EVENT_COLUMNS)
-    keys = run_keys_of(rows)
+    keys = _keys(rows, [sub_sys], days)
     good, bad = split_by_code(rows)
     days = sorted({d for _, d in keys})
     copied = (
@@ -96,15 +105,16 @@ def analog_snapshot_tables(readings: DataFrame, pages: DataFrame, sub_sys: int =
     )
 
 
-def discrete_tables(readings: DataFrame, sub_systems=(16, 85)) -> StagingTables:
+def discrete_tables(readings: DataFrame, sub_systems=(16, 85), days: Iterable[date] | None = None) -> StagingTables:
     """State-first staging on hourly pages, narrowed to the archive's types.
 
     Rows that overflow their type or carry a too-long code are quarantined;
     events are the state rows without ``time_page``; the page index is the 24
     hour starts of each staged day, written even when the day kept no rows.
+    ``days`` as in ``analog_event_tables``.
     """
     rows = readings.where(F.col("sub_sys").isin(list(sub_systems))).select(*DISCRETE_EVENT_COLUMNS)
-    keys = run_keys_of(rows)
+    keys = _keys(rows, sub_systems, days)
     good, bad = split_discrete(with_hour_page(rows))
     key_df = readings.sparkSession.createDataFrame(sorted(keys), "sub_sys int, load_day date")
     return StagingTables(

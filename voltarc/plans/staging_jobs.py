@@ -31,7 +31,7 @@ from ..sources.staged import create_if_absent as store_if_absent
 from ..sources.staged import empty_typed_table as declare_empty
 from ..sources.staged import stage_replace as replace_stage
 from ..sources.staged import staged_day_scan as scan_day
-from ..sources.staged import run_keys_of, staged_scan, write_stage
+from ..sources.staged import run_keys_of, staged_scan, write_quarantine, write_stage
 from ..tables import read_table, table_path
 from . import staging as jobs
 
@@ -208,9 +208,11 @@ def stage_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Write one discrete staging day twice; the table holds one copy of the rows."""
     root = new_run_folder(spark, "stage_replace")
     day = read_table(spark, folder, "discrete_event").where((F.col("sub_sys") == 16) & (F.col("load_day") == F.lit(SAMPLE_DAY)))
-    good, _bad = stg.split_discrete(day)
+    good, bad = stg.split_discrete(day)
+    keys = {(16, SAMPLE_DAY)}
     for _ in range(2):
-        replace_stage(good, root, DISCRETE, EVENT)
+        replace_stage(good, root, DISCRETE, EVENT, keys)
+        write_quarantine(bad, root, DISCRETE, EVENT, keys)
     return scan_day(spark, root, DISCRETE, EVENT, DISCRETE_EVENT, 16, SAMPLE_DAY)
 
 
@@ -246,7 +248,8 @@ def staging_atomic_commit(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(spark, "staging_atomic_commit")
     events = read_table(spark, folder, "analog_event").where(F.col("sub_sys") == 10)
     keys = run_keys_of(events)
-    good, _bad = stg.split_by_code(events)
+    good, bad = stg.split_by_code(events)
+    write_quarantine(bad, root, ANALOG, EVENT, keys)
     tables = {
         EVENT: good,
         STATE: stg.event_to_state(good),

@@ -85,10 +85,9 @@ def create_if_absent(df: DataFrame, target: str) -> None:
     zstd_writer(df).mode("ignore").parquet(target)
 
 
-def stage_replace(df: DataFrame, root: str, family: str, kind: str) -> set[tuple]:
-    """Replace the staged table of every (sub_sys, load_day) present in ``df``."""
-    keys = {(r.sub_sys, r.load_day) for r in df.select(*STAGE_PARTITIONS).distinct().collect()}
-    return write_stage(df, root, family, kind, keys)
+def stage_replace(df: DataFrame, root: str, family: str, kind: str, run_keys: Iterable[tuple[int, date]]) -> set[tuple]:
+    """Replace the staged table of every given (sub_sys, load_day); one without rows in ``df`` ends up empty."""
+    return write_stage(df, root, family, kind, run_keys)
 
 
 def run_keys_of(*dfs: DataFrame) -> set[tuple[int, date]]:

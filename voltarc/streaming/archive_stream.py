@@ -92,7 +92,7 @@ def start_archive_stream(
         return rows.select(F.lit(kind).alias("kind"), *MATCH_COLUMNS)
 
     arrivals = source(EVENT, ANALOG_EVENT).unionByName(source(STATE, ANALOG_STATE))
-    writer = arrivals.writeStream.foreachBatch(lambda b, i: load_batch(spark, b, archive_root, i))
+    writer = arrivals.writeStream.foreachBatch(lambda b, i: load_batch(spark, b, archive_root, i, rng))
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
