@@ -63,10 +63,11 @@ def _column(table: pa.Table, name: str, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype)
 
 
-def answers(asked: DataFrame, kind: type, verdict: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+def answers(asked: DataFrame, kind: type, verdict: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
+            flag: np.dtype = np.dtype(np.uint8)) -> DataFrame:
     """Flags the windows for which ``verdict(hashes, ids, orders)`` holds: ``key`` and ``flagged``, one row per text.
 
-    ``kind`` is the numpy type of the hashes. Texts without a flagged window get
+    ``kind`` is the numpy type of the hashes, ``flag`` that of an answer; one without any bit set flags nothing. Texts without a flagged window get
     no row. Answers travel packed by the texts they go to, as questions do by bucket.
     """
     homes = bucket_count(asked.sparkSession)
@@ -76,7 +77,8 @@ def answers(asked: DataFrame, kind: type, verdict: Callable[[np.ndarray, np.ndar
         of = np.repeat(np.arange(len(ids)), counts)
         flags = verdict(_column(table, "hashes", kind), ids[of], _column(table, "orders", np.int64)[of])
         starts = np.cumsum(counts) - counts
-        some = np.flatnonzero(np.add.reduceat(flags, starts, dtype=np.int64))
+        flags = np.ascontiguousarray(flags).view(flag)
+        some = np.flatnonzero(np.add.reduceat(flags.view(np.uint8).reshape(len(flags), -1).any(1), starts, dtype=np.int64))
         home = ids[some] % homes
         turn = np.argsort(home, kind="stable")
         some, home = some[turn], home[turn]
@@ -86,7 +88,7 @@ def answers(asked: DataFrame, kind: type, verdict: Callable[[np.ndarray, np.ndar
             "home": pa.array(home[cuts[:-1]].astype(np.int32)),
             "bucket": pa.array(np.full(len(cuts) - 1, table.column("bucket")[0].as_py(), np.int32)),
             "ids": _cells(ids[some], cuts), "counts": _cells(counts[some].astype(np.int32), cuts),
-            "flags": _cells(flags[_ranges(starts[some], counts[some])].astype(np.uint8), ends[cuts])})
+            "flags": _cells(flags[_ranges(starts[some], counts[some])], ends[cuts])})
 
     def gather(table: pa.Table) -> pa.Table:
         ids, counts = _column(table, "ids", np.int64), _column(table, "counts", np.int32)
@@ -94,7 +96,7 @@ def answers(asked: DataFrame, kind: type, verdict: Callable[[np.ndarray, np.ndar
         turn = np.argsort(ids, kind="stable")
         ids, lengths = ids[turn], counts[turn].astype(np.int64)
         cuts = np.r_[np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]][: len(ids)]), len(ids)]
-        flags = _column(table, "flags", np.uint8)[_ranges((np.cumsum(counts, dtype=np.int64) - counts)[turn], lengths)]
+        flags = _column(table, "flags", flag)[_ranges((np.cumsum(counts, dtype=np.int64) - counts)[turn], lengths)]
         return pa.table({"key": pa.array(ids[cuts[:-1]]), "buckets": _cells(buckets[turn].astype(np.int32), cuts),
                          "counts": _cells(counts[turn], cuts), "flags": _cells(flags, np.r_[0, np.cumsum(lengths)][cuts])})
 
@@ -103,9 +105,9 @@ def answers(asked: DataFrame, kind: type, verdict: Callable[[np.ndarray, np.ndar
     return found.select("key", F.struct("buckets", "counts", "flags").alias("flagged"))
 
 
-def flags_of(flagged: pa.StructArray, rows: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+def flags_of(flagged: pa.StructArray, rows: np.ndarray, buckets: np.ndarray, flag: np.dtype = np.dtype(bool)) -> np.ndarray:
     """The flag of every window, given those windows' texts and buckets in the order in which they were asked."""
-    out = np.zeros(len(rows), bool)
+    out = np.zeros(len(rows), flag)
     known = np.flatnonzero(flagged.is_valid().to_numpy(zero_copy_only=False))
     if not len(known) or not len(rows):
         return out
@@ -117,5 +119,5 @@ def flags_of(flagged: pa.StructArray, rows: np.ndarray, buckets: np.ndarray) ->
     holders = np.repeat(known, [len(x) // 4 for x in cells.column("buckets").to_pylist()])
     first = np.searchsorted(place, holders * width + _column(cells, "buckets", np.int32))
     at = _ranges(first, _column(cells, "counts", np.int32).astype(np.int64))
-    out[turn[at]] = _column(cells, "flags", np.uint8) > 0
+    out[turn[at]] = _column(cells, "flags", flag)
     return out
