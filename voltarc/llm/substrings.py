@@ -68,14 +68,14 @@ class _Repeats:
         self.length, self.buckets = length, buckets
         self.gram = max(1, length // 3)
         self.span = length - self.gram + 1  # grams in a string, and most strings with one anchor
-        self.record = np.dtype([("anchor", np.uint64), ("at", np.int64), ("strings", np.uint16), ("text", np.uint8, self.span - 1 + length)])
+        self.record = np.dtype([("anchor", np.uint64), ("at", np.int64), ("strings", np.uint16), ("offset", np.uint16), ("text", np.uint8, self.span - 1 + length)])
         self.flag = np.dtype(f"V{(self.span + 7) // 8}")
 
     def anchors(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """First string, number of strings, text, bucket and hash of every anchor."""
+        """First string, number of strings, text, bucket, hash and distance from the first string of every anchor."""
         starts, rows = window_starts(offsets, self.length)
         if not len(starts):
-            return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint16), np.empty(0, np.uint64))
+            return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint16), np.empty(0, np.uint64), np.empty(0, np.int64))
         begin = np.arange(len(data) - self.gram + 1)
         hashes = span_hashes(data, begin, begin + self.gram)
         least = (hashes & ~np.uint64(0xFFFFFFFF)) | begin.astype(np.uint64)  # the first of equal ones wins
@@ -88,20 +88,37 @@ class _Repeats:
         new = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (rows[1:] != rows[:-1])])
         hashes = mix(hashes[anchor[new]])
         bucket = ((hashes >> np.uint64(32)) % np.uint64(self.buckets)).astype(np.uint16 if self.buckets < 1 << 16 else np.uint32)
-        return starts[new], np.diff(np.r_[new, len(starts)]), rows[new], bucket, hashes
+        return starts[new], np.diff(np.r_[new, len(starts)]), rows[new], bucket, hashes, anchor[new] - starts[new]
 
     def contexts(self, data: np.ndarray, offsets: np.ndarray, flagged: pa.Array) -> tuple[np.ndarray, ...]:
         """The anchors that occur again, and their contexts as records."""
-        starts, count, rows, bucket, hashes = self.anchors(data, offsets)
+        starts, count, rows, bucket, hashes, offset = self.anchors(data, offsets)
         again = lookup.flags_of(flagged, rows, bucket)
         starts, count, rows, bucket, hashes = (x[again] for x in (starts, count, rows, bucket, hashes))
+        offset = offset[again]
         out = np.zeros(len(starts), self.record)
-        out["anchor"], out["at"], out["strings"] = hashes, starts - offsets[rows], count
+        out["anchor"], out["at"], out["strings"], out["offset"] = hashes, starts - offsets[rows], count, offset
         size = self.record["text"].shape[0]
         following = np.lib.stride_tricks.sliding_window_view(np.r_[data, np.zeros(size, np.uint8)], size)
         out["text"] = following[starts] * (np.arange(size) < (count + self.length - 1)[:, None])
         return starts, count, rows, bucket, out
 
+    def may_repeat(self, records: np.ndarray) -> np.ndarray:
+        """Whether another context has the same anchor and the same half of what a string holds beside it.
+
+        A string reaches beyond its anchor's gram by ``length - gram`` bytes, so by half of them on one side at least.
+        """
+        half, size = (self.length - self.gram + 1) // 2, records["text"].shape[1]
+        out = np.zeros(len(records), bool)
+        offset = records["offset"].astype(np.int64)
+        for begin in (offset - half, offset + self.gram):
+            whole = np.flatnonzero((begin >= 0) & (begin + half <= size))
+            key = records["anchor"][whole]
+            for k in range(half):
+                key = mix(key + records["text"][whole, begin[whole] + k])
+            out[whole] |= occurs_again(key, key, key)
+        return out
+
     def judge(self, records: np.ndarray, ids: np.ndarray, orders: np.ndarray) -> np.ndarray:
         """For every context, a bit for each of its strings that also begins earlier."""
         texts, strings = records["text"], records["strings"].astype(np.int64)
@@ -117,8 +134,7 @@ class _Repeats:
         later = (orders != orders[leader]) | (records["at"] != records["at"][leader])
         bits = later[:, None] & (np.arange(self.flag.itemsize * 8) < strings[:, None])
         first = turn[new]
-        anchors, which, several = np.unique(records["anchor"][first], return_inverse=True, return_counts=True)
-        mixed = first[several[which] > 1]
+        mixed = first[self.may_repeat(records[first])]
         if len(mixed):
             sizes = strings[mixed] + self.length  # with the end letter
             bounds = np.r_[0, np.cumsum(sizes)]
@@ -162,7 +178,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
 
     def ask_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
-            _, _, of, to, hashes = way.anchors(data, offsets)
+            _, _, of, to, hashes, _ = way.anchors(data, offsets)
             yield from lookup.questions(of, to, hashes.astype(np.uint32), *ids(rows))
 
     def ask_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
