@@ -3,6 +3,9 @@
 import random
 import re
 
+import pytest
+
+from voltarc.llm import near
 from voltarc.llm.near import components, near_duplicates
 
 
@@ -24,7 +27,9 @@ def expected(rows):
     return sorted((k, len(s), group[k], group[k] == k) for k, s in sets.items())
 
 
-def test_matches_brute_force(spark):
+@pytest.mark.parametrize("block_sets", [256, 5])
+def test_matches_brute_force(spark, monkeypatch, block_sets):
+    monkeypatch.setattr(near, "_BLOCK_SETS", block_sets)
     r = random.Random(2)
     base = [[r.choice("abcdefghijklmnopqrstuvwxyz") * r.randint(1, 3) for _ in range(r.choice([3, 6, 30, 200]))] for _ in range(12)]
     rows = []

@@ -1,11 +1,12 @@
 """Near-duplicate documents by b-bit MinHash.
 
 Documents with equal shingle sets are put together first. For the distinct sets,
-bands of minima propose candidates, packed low bits of the minima estimate their
-similarity, and what passes is confirmed on the full sets. A bucket of candidates
-never turns into all its pairs: its members are first compared with one of them,
-the hub. Then only members outside the bucket's main component are compared with
-those of other components, or with one hub after the other where they are many.
+bands of minima propose candidates: those with an equal band form a bucket. Each
+bucket's sets are compared where they meet. Packed low bits of the minima
+estimate the similarity, what passes is confirmed on the full sets, and only
+links that join two groups are returned. Large buckets are cut into blocks of
+bounded size that share one member, the hub; afterwards only members outside the
+bucket's main group still have to meet the other blocks.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
@@ -28,8 +29,10 @@ _PACKED = BANDS * BAND_ROWS * _BITS // 64
 _MULTIPLIERS, _MASKS = np.random.default_rng(7).integers(0, 1 << 32, (2, BANDS * BAND_ROWS), dtype=np.uint32) | np.uint32(1)
 #: An estimate this far below the threshold is over five standard errors off.
 _MARGIN = 0.22
-#: A bucket is finished at once when so many comparisons between its components are enough.
-_AT_ONCE = 100_000
+#: Sets and shingles that a block of a bucket holds on average, at most.
+_BLOCK_SETS, _BLOCK_SHINGLES = 256, 1 << 20
+#: Bytes of each shingle hash that travel to the buckets.
+_HASH_BYTES = 5
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,6 +56,12 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     return rows[new], hashes[new]
 
 
+def _set_hashes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each set of shingle hashes."""
+    total = np.r_[np.uint64(0), np.cumsum(mix(hashes + np.uint64(99)))]
+    return (total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)
+
+
 def _sketches(docs: DataFrame, width: int) -> DataFrame:
     """Per document: size and hash of its shingle set, packed low bits of its minima, and its bands."""
     names = ["doc_id", "n_shingles", "set_hash", "bits", "bands"]
@@ -77,42 +86,67 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
             bands = np.arange(BANDS, dtype=np.uint64)[None, :].repeat(rows.num_rows, 0)
             for k in range(BAND_ROWS):
                 bands = mix(bands * np.uint64(31) + spread[:, k::BAND_ROWS])
-            total = np.r_[np.uint64(0), np.cumsum(mix(hashes + np.uint64(99)))]
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sizes), pa.array((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)), lists(bits), lists(bands)], names)
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sizes), pa.array(_set_hashes(hashes, bounds)), lists(bits), lists(bands)], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {kind}, n_shingles long, set_hash long, bits array<long>, bands array<long>")
 
 
-def estimated_similarity(a: str, b: str) -> Column:
+def estimated_similarity(bits: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Share of equal minima by their packed low bits, corrected for those that are equal by chance."""
-    ones = F.lit(0x1111111111111111)
-
-    def unequal(x: Column) -> Column:
-        folded = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        return F.bit_count(folded.bitwiseOR(F.shiftrightunsigned(folded, 2)).bitwiseAND(ones))
-
-    differ = F.aggregate(F.zip_with(a, b, lambda x, y: unequal(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    differ = bits ^ others
+    differ |= differ >> np.uint64(1)
+    differ |= differ >> np.uint64(2)
+    unequal = np.bitwise_count(differ & np.uint64(0x1111111111111111)).sum(axis=1, dtype=np.int64)
     chance = 2.0**-_BITS
-    return (1 - differ / (BANDS * BAND_ROWS) - chance) / (1 - chance)
+    return (1 - unequal / (BANDS * BAND_ROWS) - chance) / (1 - chance)
 
 
-def _confirmed(pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full shingle sets are similar enough."""
+def _links(docs: DataFrame, placed: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join the groups of similar sets which meet in a cell.
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_blocks(batches, "text_a"):
-            keys, sizes = [], []
-            for texts in ((data, offsets), text_bytes(rows.column("text_b"))):
-                owner, hashes = shingle_sets(*texts, width)
-                keys.append(mix(hashes + owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
-                sizes.append(np.bincount(owner, minlength=rows.num_rows))
-                last = owner
-            _, _, at = np.intersect1d(*keys, assume_unique=True, return_indices=True)
-            both = np.bincount(last[at], minlength=rows.num_rows)
-            yield rows.select(["a", "b"]).filter(pa.array(100 * both >= percent * (sizes[0] + sizes[1] - both)))
+    ``placed`` has ``node``, ``set_hash``, ``bits``, ``label`` (sets of equal label are joined already) and ``cells``.
+    """
 
-    return pairs.mapInArrow(confirm, "a long, b long")
+    def add_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_blocks(batches):
+            owner, hashes = shingle_sets(data, offsets, width)
+            bounds = np.searchsorted(owner, np.arange(rows.num_rows + 1))
+            cut = np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES])
+            sets = pa.Array.from_buffers(pa.binary(), rows.num_rows, [None, pa.py_buffer((bounds * _HASH_BYTES).astype(np.int32)), pa.py_buffer(cut)])
+            meant = _set_hashes(hashes, bounds) == rows.column("set_hash").to_numpy()  # a doc_id can have several texts
+            names = ["node", "label", "bits", "cells"]
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in names), sets], [*names, "shingles"]).filter(pa.array(meant))
+
+    def join_groups(cell: pa.Table) -> pa.Table:
+        nodes, group = cell.column("node").to_numpy(), cell.column("label").to_numpy().copy()
+        bits = cell.column("bits").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(nodes), _PACKED)
+        sets = cell.column("shingles").to_pylist()
+        sizes = np.array([len(x) // _HASH_BYTES for x in sets])
+        hashes = np.zeros((sizes.sum(), 8), np.uint8)
+        hashes[:, :_HASH_BYTES] = np.frombuffer(b"".join(sets), np.uint8).reshape(-1, _HASH_BYTES)
+        _, shingles = np.unique(hashes.view(np.uint64).ravel(), return_inverse=True)
+        sets = np.split(shingles, np.cumsum(sizes)[:-1])
+        inside = np.zeros(len(shingles), bool)
+        a, b = [], []
+        for k in range(len(nodes) - 1):
+            others = k + 1 + np.flatnonzero(group[k + 1 :] != group[k])
+            others = others[estimated_similarity(bits[k], bits[others]) >= percent / 100 - _MARGIN]
+            if not len(others):
+                continue
+            inside[sets[k]] = True
+            both = np.array([np.count_nonzero(inside[sets[j]]) for j in others])
+            inside[sets[k]] = False
+            similar = others[100 * both >= percent * (sizes[k] + sizes[others] - both)]
+            joined, first = np.unique(group[similar], return_index=True)
+            a += [nodes[k]] * len(first)
+            b += nodes[similar[first]].tolist()
+            group[np.isin(group, joined)] = group[k]
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    texts = docs.join(placed, docs["doc_id"] == placed["node"]).select("node", "set_hash", "label", "bits", "cells", "text")
+    sets = texts.mapInArrow(add_sets, "node long, label long, bits array<long>, cells array<long>, shingles binary")
+    return sets.select("node", "label", "bits", "shingles", F.explode("cells").alias("cell")).groupBy("cell").applyInArrow(join_groups, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -147,27 +181,31 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
     sketches = _sketches(docs, width).checkpoint()
     real = sketches.where("n_shingles > 0 and doc_id is not null")
     sets = real.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("node"), F.min_by("bits", "doc_id").alias("bits"), F.min_by("bands", "doc_id").alias("bands")).checkpoint()
-    member = sets.select("node", F.explode("bands").alias("band"))
-    several = member.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    live = member.join(several, "band").checkpoint()
-    nodes = live.select("node").distinct()
-    texts = docs.join(nodes, docs["doc_id"] == nodes["node"]).select("node", "text").checkpoint()
-    bits = sets.join(nodes, "node").select("node", "bits")
-    links, labels = None, nodes.withColumn("label", F.col("node"))
-    while not live.isEmpty():
-        named = live.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
-        by_label = named.groupBy("band", "label").agg(F.count("*").alias("n"), F.min("node").alias("node"))
-        buckets = by_label.groupBy("band").agg(F.min(F.struct("node", "label")).alias("hub"), F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("n"))
-        cost = (F.col("n") - F.col("main.n")) * F.col("n")
-        left = named.join(buckets.where(F.col("n") > F.col("main.n")).withColumn("at_once", (cost <= _AT_ONCE) & F.lit(links is not None)), "band").checkpoint()
-        with_hub = left.where(~F.col("at_once") & (F.col("label") != F.col("hub.label"))).select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
-        rest, others = (x.select("band", F.col("node").alias(c), F.col("label").alias(f"label_{c}")) for x, c in ((left.where("at_once and label != main.label"), "a"), (left.where("at_once"), "b")))
-        pairs = with_hub.union(rest.join(others, "band").where("label_a != label_b").select(F.greatest("a", "b"), F.least("a", "b"))).distinct()
-        side = lambda df, value, x: df.select(F.col("node").alias(x), F.col(value).alias(f"{value}_{x}"))
-        likely = pairs.join(side(bits, "bits", "a"), "a").join(side(bits, "bits", "b"), "b").where(estimated_similarity("bits_a", "bits_b") >= percent / 100 - _MARGIN).select("a", "b")
-        found = _confirmed(likely.join(side(texts, "text", "a"), "a").join(side(texts, "text", "b"), "b"), width, percent).checkpoint()
-        live = left.where(~F.col("at_once") & (F.col("node") > F.col("hub.node"))).select("node", "band")
-        links = found if links is None else links.union(found)
+    member = sets.select("node", "set_hash", "n_shingles", F.explode("bands").alias("band"))
+    buckets = member.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node", "set_hash")).alias("members"), F.min("node").alias("hub"), F.sum("n_shingles").alias("size")).where("n > 1")
+    buckets = buckets.groupBy("n", "members").agg(F.min(F.struct("band", "hub", "size")).alias("x"))  # one of those with the same members
+    blocks = F.ceil(F.greatest(F.col("n") / _BLOCK_SETS, F.col("x.size") / _BLOCK_SHINGLES))
+    live = member.join(buckets.select("x.band", "x.hub", blocks.alias("blocks")), "band").withColumn("block", F.expr("pmod(xxhash64(node), blocks)")).drop("n_shingles").checkpoint()
+
+    def compared(cells: DataFrame, labels: DataFrame | None) -> DataFrame:
+        placed = cells.groupBy("node", "set_hash").agg(F.collect_set("cell").alias("cells")).join(sets.select("node", "set_hash", "bits"), ["node", "set_hash"])
+        placed = placed.withColumn("label", F.col("node")) if labels is None else placed.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        return _links(docs, placed, width, percent).checkpoint()
+
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    cell = F.xxhash64("band", "p", "q").alias("cell")
+    first = live.select("*", F.lit(0).alias("p"), F.col("block").alias("q")).where("node != hub").union(live.where("node = hub").select("*", F.lit(0), every("blocks")))
+    links = compared(first.select("node", "set_hash", cell), None)
+    labels = components(links)
+    cut = live.where("blocks > 1")
+    if not cut.isEmpty():
+        named = cut.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        main = named.groupBy("band", "label").agg(F.count("*").alias("n")).groupBy("band").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
+        outside = F.ceil(F.col("blocks") * (F.col("n") - F.col("main.n")) / F.col("n"))
+        left = named.join(main, "band").withColumn("outside", outside)
+        meet = left.select("node", "set_hash", "band", every("outside").alias("p"), F.col("block").alias("q")).union(
+            left.where("label != main.label").select("node", "set_hash", "band", F.expr("pmod(xxhash64(node, 1), outside)"), every("blocks")))
+        links = links.union(compared(meet.select("node", "set_hash", cell), labels))
         labels = components(links)
     of_set = sets.select("set_hash", "n_shingles", "node").join(labels, "node", "left").select("set_hash", "n_shingles", F.coalesce("label", "node").alias("component_id"))
     grouped = sketches.join(of_set, ["set_hash", "n_shingles"], "left")
