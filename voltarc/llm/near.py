@@ -163,6 +163,7 @@ def components(links: DataFrame) -> DataFrame:
         seen = state
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        least = least.repartition("a")  # a shuffle of its own lets Spark split the join where a node has very many links
         links = smaller(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least))
         least = links.groupBy("a").agg(F.min("b").alias("m"))
         links = smaller(links.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least)).checkpoint()
