@@ -37,8 +37,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str, least_s
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of each group of near copies. Rows without ``doc_id`` stay."""
-    copies = near.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = f"{new_run_folder(spark, 'copies')}/doc_id"
+    near.near_duplicates(docs).where("not kept").select("doc_id").distinct().write.parquet(copies)
+    # Read back, the list has a known size: Spark broadcasts it if it is small, and then no text moves.
+    return docs.join(spark.read.parquet(copies), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
