@@ -115,10 +115,12 @@ def test_publish_switches_all_tables_together(spark, work_root):
     keys = {(10, D1)}
     v1 = publish.publish({EVENT: events(spark, [row(T1)]), STATE: states(spark, [row(T1)])}, work_root, keys)
     assert publish.read_published(spark, work_root, EVENT, ANALOG_EVENT).count() == 1
+    before = publish.current_versions(spark, work_root)
     v2 = publish.publish({EVENT: events(spark, [row(T1), row(T1 + 5)]), STATE: states(spark, [])}, work_root, keys)
     assert v2 > v1
     assert publish.read_published(spark, work_root, EVENT, ANALOG_EVENT).count() == 2
     assert publish.read_published(spark, work_root, STATE, ANALOG_STATE).count() == 0
+    assert publish.read_published(spark, work_root, STATE, ANALOG_STATE, before).count() == 1
 
 
 def test_approx_signals_within_five_percent(spark, small_folder):

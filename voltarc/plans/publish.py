@@ -57,8 +57,13 @@ def current_versions(spark: SparkSession, root: str) -> DataFrame:
     return commits.groupBy("sub_sys", "load_day").agg(F.max("version").alias("version"))
 
 
-def read_published(spark: SparkSession, root: str, kind: str, schema: StructType) -> DataFrame:
-    """Rows of ``kind`` as currently published: for each day, only its committed version."""
+def read_published(spark: SparkSession, root: str, kind: str, schema: StructType, versions: DataFrame | None = None) -> DataFrame:
+    """Rows of ``kind`` as published: for each day, only its committed version.
+
+    Pass the same ``versions``, from ``current_versions``, to the reads of
+    several tables, so that a publish in between cannot mix their versions.
+    """
+    versions = current_versions(spark, root) if versions is None else versions
     from pyspark.sql.types import StringType, StructField
 
     full = StructType(list(schema.fields) + [StructField("version", StringType(), True)])
@@ -67,6 +72,8 @@ def read_published(spark: SparkSession, root: str, kind: str, schema: StructType
         rows = spark.read.schema(full).option("basePath", base).parquet(base)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    return rows.join(small_side(current_versions(spark, root)), ["sub_sys", "load_day", "version"], "left_semi").select(
+    # Named as literals (at most one per published day), the versions let Spark skip the folders of all others.
+    wanted = [r.version for r in versions.select("version").distinct().collect()]
+    return rows.where(F.col("version").isin(wanted)).join(small_side(versions), ["sub_sys", "load_day", "version"], "left_semi").select(
         *[f.name for f in schema.fields]
     )

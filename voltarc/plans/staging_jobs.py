@@ -258,12 +258,14 @@ def staging_atomic_commit(spark: SparkSession, folder: str) -> DataFrame:
     for _ in range(2):
         publish.publish(tables, root, keys)
 
+    versions = publish.current_versions(spark, root)
+
     def rows_of(kind, schema, name):
-        return publish.read_published(spark, root, kind, schema).groupBy("sub_sys", "load_day").agg(
+        return publish.read_published(spark, root, kind, schema, versions).groupBy("sub_sys", "load_day").agg(
             F.count("*").cast("bigint").alias(name)
         )
 
-    out = publish.current_versions(spark, root)
+    out = versions
     for kind, schema, name in ((EVENT, ANALOG_EVENT, "event_rows"), (STATE, ANALOG_STATE, "state_rows"),
                                ("pages", PAGE_INDEX, "page_rows")):
         out = out.join(rows_of(kind, schema, name), ["sub_sys", "load_day"], "left")
