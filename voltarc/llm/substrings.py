@@ -30,8 +30,9 @@ def merged_groups(letters: np.ndarray, bounds: np.ndarray, depth: int) -> np.nda
     """For every position of the strings between ``bounds``, the group of positions with the same next ``depth`` letters.
 
     Each string must end with a letter of its own, from 256 on. Every shard of strings gets its suffix order and
-    transform (the letter before each suffix). Then the interleave of the shards is refined: one round sorts by one more letter, by dealing
-    out the interleaved transform stably by letter, and splits the groups whose letters or former groups differ.
+    transform (the letter before each suffix). Then the interleave of the shards is refined: one round sorts by two more letters, by dealing
+    out the interleaved transform stably by them, and splits the groups whose letters or former groups differ. The place of a suffix
+    that is alone in its group is final, and so is that of longer ones which end with it: later rounds leave them out.
     """
     cuts = [0]
     while cuts[-1] < len(bounds) - 1:
@@ -44,20 +45,28 @@ def merged_groups(letters: np.ndarray, bounds: np.ndarray, depth: int) -> np.nda
         ranks = np.where(part < 256, part + 1, part - part[part >= 256].min(initial=1 << 30) + 257)
         orders.append(suffix_array(ranks, bounds[a : b + 1] - bounds[a], int(np.diff(bounds[a : b + 1]).max())) + bounds[a])
     suffixes = np.concatenate(orders)
-    transform = letters[before[suffixes]]
-    of_shard = np.repeat(np.arange(len(orders)), [len(x) for x in orders]).astype(np.uint16 if len(orders) < 1 << 16 else np.int64)
-    interleave, groups = of_shard, np.zeros(len(letters), np.int64)
-    for _ in range(depth):
-        place = np.argsort(interleave, kind="stable")  # where each shard's letters stand, in that shard's order
-        letter = np.empty(len(letters), letters.dtype)
-        letter[place] = transform
-        plain = np.flatnonzero(letter < 256)
-        ends = np.flatnonzero(letter >= 256)
-        turn = np.r_[plain[np.argsort(letter[plain].astype(np.uint8), kind="stable")], ends[np.argsort(letter[ends])]]
-        interleave, letter, groups = interleave[turn], letter[turn], groups[turn]
-        groups = np.cumsum(np.r_[False, (letter[1:] != letter[:-1]) | (groups[1:] != groups[:-1])])
-    out = np.empty(len(letters), np.int64)
-    out[suffixes] = groups[np.argsort(interleave, kind="stable")]
+    transform = np.minimum(letters[before[suffixes]], 256)
+    row = np.empty(len(letters), np.int32 if len(letters) < 1 << 31 else np.int64)
+    row[suffixes] = np.arange(len(letters))
+    longer = row[before[suffixes]]  # where the suffix with one more letter stands in its shard
+    end = 1 << 16
+    pairs = np.where((transform < 256) & (transform[longer] < 256), transform[longer] << 8 | transform, end)
+    single = (np.where(transform < 256, transform, end), longer)
+    interleave, groups = np.arange(len(letters)), np.zeros(len(letters), row.dtype)
+    for transform, longer in [single] * (depth % 2) + [(pairs, longer[longer])] * (depth // 2):
+        letter = transform[interleave]
+        plain = np.flatnonzero(letter < end)  # an end letter is always alone
+        if not len(plain):
+            return np.arange(len(letters))
+        letter = letter[plain].astype(np.uint16)
+        turn = np.argsort(letter, kind="stable")
+        letter, turn = letter[turn], plain[turn]
+        groups = groups[turn]
+        new = np.r_[True, (letter[1:] != letter[:-1]) | (groups[1:] != groups[:-1]), True]
+        shared = np.flatnonzero(~(new[1:] & new[:-1]))
+        interleave, groups = longer[interleave[turn[shared]]], np.cumsum(new[:-1], dtype=row.dtype)[shared]
+    out = np.arange(len(letters)) + len(letters) + 1
+    out[suffixes[interleave]] = groups
     return out
 
 
