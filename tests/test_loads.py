@@ -55,6 +55,20 @@ def test_rerun_replaces_the_day_and_leaves_others(spark, work_root):
     assert len(got) == 2 and {r[-1] for r in got} == {D1, D2}
 
 
+def test_files_of_a_split_day_cover_separate_times(spark, work_root):
+    ev = events(spark, [row(T1 + k // 2, num=k % 2) for k in range(4000)])
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        jobs.archive_load(ev, states(spark, []), work_root, "analog", layout="range")
+    finally:
+        spark.conf.unset(coalesce)
+    files = read_archive(spark, work_root, "analog").groupBy(F.input_file_name()).agg(F.min("time"), F.max("time"), F.count("*")).collect()
+    spans = sorted((first, last) for _, first, last, _ in files)
+    assert len(spans) > 1 and sum(r[3] for r in files) == 4000
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
 def test_replace_empties_a_month_the_new_load_no_longer_has(spark, work_root):
     late = 1761436800 - 40 * 86400  # a reading from September, loaded on D1
     jobs.archive_load(events(spark, [row(T1), row(late)]), states(spark, []), work_root, "analog",

@@ -126,18 +126,21 @@ def archive_load(
     mode: str = "replace",
     rng: ArchiveRange = ArchiveRange(),
     run_keys: Iterable[tuple[int, date]] | None = None,
+    layout: str = "rebalance",
 ) -> set[tuple[int, date]]:
     """Write one family's load of every (sub_sys, load_day) in the inputs; returns the loaded keys.
 
     ``mode="replace"`` (default) makes each loaded day hold exactly the new
     rows; ``mode="append"`` adds them to whatever the archive holds.
+    ``layout="range"`` gives the files of a large day separate time ranges, at
+    the cost of a second pass over the merge (see ``write_partitioned``).
     """
     keys = set(run_keys) if run_keys is not None else run_keys_of(event, state)
     parts = archive_rows(event, state, family, rng)
     schema = ARCHIVE_SCHEMAS[family]
     write_partitioned(
         with_partition_keys(parts["admitted"].select(*[f.name for f in schema.fields])),
-        archive_table(archive_root, family), ARCHIVE_PARTITIONS, mode, replaced_keys=keys,
+        archive_table(archive_root, family), ARCHIVE_PARTITIONS, mode, replaced_keys=keys, layout=layout,
     )
     side_mode = "replace" if mode == "replace" else "append"
     write_partitioned(parts["set_aside"], archive_side(archive_root, family, "set_aside"), STAGE_PARTITIONS, side_mode,

@@ -229,10 +229,10 @@ def archive_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_layout(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all analog load days, then list the partitions written with their row counts."""
+    """Archive all analog load days in files of separate time ranges, then list the partitions with their row counts."""
     root = new_run_folder(spark, "archive_layout")
     event, state = _analog_inputs(spark, folder)
-    jobs.archive_load(event, state, root, ANALOG)
+    jobs.archive_load(event, state, root, ANALOG, layout="range")
     return (
         read_archive_with_partitions(spark, root, ANALOG)
         .groupBy("sub_sys", "year", "month", "load_day")
