@@ -1,6 +1,6 @@
 """URL parts, rules and templates on rows with known answers."""
 
-from voltarc.llm.urls import DOMAIN_RULES, filter_urls, template_verdicts
+from voltarc.llm.urls import DOMAIN_RULES, filter_urls, template_verdicts, visible_text
 
 CASES = {
     "http://A.Example.NET/en/1?x=/de/": ("a.example.net", "/en/1", "example.net/en/", "allow"),
@@ -30,3 +30,20 @@ def test_templates_follow_their_labels(spark):
     blocked = {(r.host, r.path.split("/")[1]) for r in judged if r.blocked}
     assert ("h", "win") in blocked and ("h", "news") not in blocked and ("other", "win") not in blocked
     assert len(judged) == len(rows)
+
+
+def test_visible_text():
+    page = "<title>t</title><nav><a>menu</a></nav><script>var a='</p>'</script><!-- x --><article>R&amp;D <b>a</b>b<p>next</article><footer>f</footer>"
+    assert [x for x in visible_text(page).split("\n") if x] == ["R&D ab", "next"]
+    assert visible_text("<nav>menu<main>text").split() == ["text"]
+    assert visible_text("a < b <!-- open").split() == ["a", "<", "b"]
+
+
+def test_templates_learn_from_texts_and_url_words(spark):
+    # Made-up pages: on one host nearly all texts are poor, on another one text is, and one host names spam.
+    good, poor = (f"<p>{' '.join(f'word{k}' for k in range(n))}</p>" for n in (40, 3))
+    rows = [(k, f"x://thin.test/a/{k}", good if k == 0 else poor) for k in range(20)]
+    rows += [(k, f"x://fine.test/a/{k}", poor if k == 20 else good) for k in range(20, 40)]
+    rows += [(k, f"x://www.free-bets.test/a/{k}", good) for k in range(40, 60)] + [(k, f"x://unread.test/a/{k}", None) for k in range(60, 80)]
+    got = filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), DOMAIN_RULES).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == {*range(20), *range(40, 60)} and len(got) == len(rows)
