@@ -37,3 +37,11 @@ def test_outliers_of_a_group_fail_and_usual_texts_pass(spark):
     judged = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
     assert sorted(x.doc_id for x in judged.where("not kept").collect()) == [*range(150, 155)]
     assert judge_quality(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
+
+
+def test_moderate_symbol_noise_fails_where_symbols_are_rare(spark):
+    r = random.Random(5)
+    text = lambda marked: " ".join(str(r.random())[2:8] + "|" * (k < marked) for k in range(40))
+    rows = [(k, text(0), "en", "plain") for k in range(150)] + [(k, text(16), "en", "plain") for k in range(150, 158)] + [(158, text(1), "en", "plain")]
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert sorted(x.doc_id for x in judged.where("not kept").collect()) == [*range(150, 158)]

@@ -23,9 +23,9 @@ _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _IN_LINE = np.arange(256) != 0x0A
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
-#: Each measure and the least distance between its median and a quartile that counts as usual variation.
-#: With the default factor, up to 1.2 symbols a word or 40 % repeated lines always pass.
-MEASURES = {"symbols_per_word": 0.3, "dup_line_share": 0.1, "chars_per_word": 1.5}
+#: Each measure with the least spread that counts, and the count it is divided by with how far that may be off in any text:
+#: two symbols, two repeated lines or twenty characters say nothing about a short text.
+MEASURES = {"symbols_per_word": (0.01, "n_words", 2), "dup_line_share": (0.01, "n_lines", 2), "chars_per_word": (0.1, "n_words", 20)}
 
 
 def _same_in_text(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,16 +75,18 @@ def base_failed() -> Column:
 def usual_ranges(measured: DataFrame, factor: float = 4.0, least_docs: int = 100) -> DataFrame:
     """Per ``lang`` and ``source``, the range of each measure: ``<measure>_low`` and ``<measure>_high``.
 
-    A range ends ``factor`` times the distance from median to quartile away from
-    the median. Groups of fewer than ``least_docs`` documents get their language's.
+    A range ends ``factor`` times the distance from median to outer tenth away from
+    the median, so what over a tenth of a group shows is usual there, and a measure that
+    is zero in nearly all of it has a narrow range. Groups of fewer than ``least_docs``
+    documents get their language's.
     """
     sketches = measured.groupBy("lang", "source").agg(F.count("*").alias("docs"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
     merged = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(m).alias(f"{m}_all") for m in MEASURES))
     both = sketches.join(merged, "lang")
     bounds = []
-    for m, least in MEASURES.items():
+    for m, (least, _, _) in MEASURES.items():
         sketch = F.when(F.col("docs") >= least_docs, F.col(m)).otherwise(F.col(f"{m}_all"))
-        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5, 0.9))
         bounds += [(middle - factor * F.greatest(middle - low, F.lit(least))).alias(f"{m}_low"),
                    (middle + factor * F.greatest(high - middle, F.lit(least))).alias(f"{m}_high")]
     return both.select("lang", "source", *bounds)
@@ -104,8 +106,9 @@ def judge_quality(docs: DataFrame, factor: float = 4.0, least_docs: int = 100) -
         "chars_per_word": F.col("word_chars") / words,
     }).checkpoint()  # a few numbers a document, so that texts are read once
     usual = F.lit(True)
-    for m in MEASURES:
-        usual &= F.col(m).between(F.col(f"{m}_low"), F.col(f"{m}_high"))
+    for m, (_, per, off) in MEASURES.items():
+        margin = off / F.greatest(per, F.lit(1))
+        usual &= F.col(m).between(F.col(f"{m}_low") - margin, F.col(f"{m}_high") + margin)
     judged = measured.join(usual_ranges(measured, factor, least_docs), ["lang", "source"])
     return judged.select("doc_id", *_COUNTS, base_failed().alias("base_failed"), (~base_failed() & usual).alias("kept"))
 
