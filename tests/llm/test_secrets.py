@@ -27,6 +27,28 @@ def test_literals_reach_sensitive_names():
     assert found("aws_access_key: colour") == []
 
 
+def test_a_type_between_name_and_value_is_skipped():
+    for kind in ("str", "string", "String?", "&str", "&'static str", "Option<String>", "dict[str, str]", "str | None", "std::string"):
+        assert (3, VALUE) in found(f'db_password: {kind} = "{VALUE}"'), kind
+    assert found(f'first: str = "{VALUE}"\ndb_pwd: str = first') == [(3, VALUE)]
+    assert found("db_pwd: str = read_from_store(path)") == []
+    assert found(f"db_pwd: {VALUE}= and more") == [(3, VALUE + "=")]
+    assert found(f"db_pwd:str='{VALUE}'") == [(3, VALUE)]
+
+
+def test_quoted_keys_in_brackets():
+    assert found(f'config["db_password"] = "{VALUE}"') == [(3, VALUE)]
+    assert found(f"$config['db']['db_pwd']='{VALUE}';") == [(3, VALUE)]
+    assert found(f'if config["db_pwd"] == "{VALUE}"') == []
+
+
+def test_phrases_with_blanks():
+    phrase = "correct horse battery staple"
+    assert found(f'key_passphrase = "{phrase}"') == [(3, phrase)]
+    assert redact(f"passphrase: '{phrase}'") == "passphrase: '[removed]'"
+    assert found(f'title = "{phrase}"\npassphrase_hint = "{phrase}"\npassphrase = "Enter your passphrase"') == []
+
+
 def test_redaction_keeps_the_rest():
     assert redact(f'é secret="{VALUE}" end') == 'é secret="[removed]" end'
     assert redact("token=" + "0a" * 20 + ", 1") == "token=[removed], 1"

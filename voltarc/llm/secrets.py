@@ -26,19 +26,33 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 
-_PAIR = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|[:=])[ \t]*+(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([\w+/.=-]++))""", re.A)
+#: One type such as ``str``, ``&'static str``, ``Option<String>`` or ``list[str]``.
+_TYPE = r"""&?(?:'\w++[ \t]++)?+[A-Za-z_][\w.:]{0,99}+(?:\[[^]\n="]{0,99}+\]|<[^>\n="]{0,99}+>)?+[?!]?+"""
+#: A name, set to a literal in quotes or to a bare word. ``key`` (a quoted key in brackets) and ``type``
+#: (a type between name and value) occur in source code only, where a bare word is no literal.
+_PAIR = re.compile(rf"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)
+    (?:(?P<key>["'][ \t]*+\][ \t]*+=(?![=>~]))
+      |[ \t]*+:[ \t]*+(?P<type>{_TYPE}(?:[ \t]*+\|[ \t]*+{_TYPE})*+)(?:[ \t]++=(?![=>~])|=(?=[ \t]*+["']))
+      |["']?[ \t]*+(?::=|=>|[:=]))
+    [ \t]*+(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'|(?P<bare>[\w+/.=-]++))""", re.A | re.X)
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 #: How much a word in a name suggests that its value is secret.
-_WEIGHTS = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "token": 1.0, "apikey": 1.0, "credential": 0.9,
+_WEIGHTS = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "mnemonic": 1.0, "secret": 1.0, "token": 1.0, "apikey": 1.0, "credential": 0.9,
             "credentials": 0.9, "private": 0.6, "auth": 0.6, "signature": 0.5, "access": 0.4, "api": 0.4, "key": 0.5}
 
+#: Names whose values may be several words, and which a label or message for the reader mentions itself.
+_PHRASES = {"passphrase", "password", "passwd", "pwd", "mnemonic"}
+
 Span = tuple[int, int, int, int]  # start, kind, end, start of the secret value
 
 
 def _score(name: str, value: str) -> float:
     """0 to 1: how sensitive the name is, times how random the value looks."""
-    sensitive = min(1.0, sum(_WEIGHTS.get(w.lower(), 0.0) for w in _NAME_WORD.findall(name)))
-    if not sensitive or len(value) < 8 or re.search(r"\s", value):
+    words = [w.lower() for w in _NAME_WORD.findall(name)]
+    sensitive = min(1.0, sum(_WEIGHTS.get(w, 0.0) for w in words))
+    if not sensitive or len(value) < 8:
+        return 0.0
+    if re.search(r"\s", value) and (words[-1] not in _PHRASES or _PHRASES & {w.lower() for w in _NAME_WORD.findall(value)}):
         return 0.0
     entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
     return sensitive * min(1.0, entropy / 3)
@@ -49,10 +63,13 @@ def _literals(text: str, least: float) -> Iterator[Span]:
     bound: dict[str, tuple[int, int]] = {}
     found = set()
     for m in _PAIR.finditer(text):
-        name, group = m[1], m.lastindex
-        span = m.span(group)
-        if group == 4 and m[4] in bound:
-            span = bound[m[4]]
+        name, bare = m["name"], m["bare"]
+        span = m.span(m.lastgroup)
+        if bare in bound:
+            span = bound[bare]
+        elif bare and (m["key"] or m["type"]) and bare.replace(".", "_").isidentifier():
+            bound.pop(name, None)  # a call or an unknown name, not a literal
+            continue
         bound[name] = span
         if span not in found and _score(name, text[span[0] : span[1]]) >= least:
             found.add(span)
