@@ -30,7 +30,7 @@ from .urls import split_url
 #: Words in the shortest run that counts as repeated; a power of two.
 RUN_WORDS = 8
 #: Pages of a host go to one suffix array for each of so many characters.
-SHELF_CHARS = 8 << 20
+SHELF_CHARS = 1 << 20
 
 #: Elements whose content is not read as text.
 _RAW = "script|style|title|textarea|noscript|template|iframe|xmp|svg|object|video|audio|canvas"

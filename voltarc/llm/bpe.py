@@ -31,8 +31,10 @@ from .text import text_blocks
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: The same for texts of ASCII characters only, which are split faster so.
 ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
-#: A task remembers the ids of up to this many words.
-REMEMBERED_WORDS = 400_000
+#: A task remembers the ids of words up to this many bytes, and forgets them when it ends.
+REMEMBERED_BYTES = 48 << 20
+#: What Python needs to hold a word and its ids, beside their characters.
+_WORD_BYTES = 220
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -67,7 +69,12 @@ class Vocabulary:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(table), np.uint8)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if added else None
+        self.forget()
+
+    def forget(self) -> None:
+        """Frees the words met so far; workers outlive their tasks."""
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def merge(self, words: Iterable[str]) -> Iterator[bytes]:
         """The ids of each word as 32-bit integers, by one pass over the pairs of all words in ascending order of rank."""
@@ -116,10 +123,14 @@ class Vocabulary:
             words = (ASCII_WORD if text.isascii() else WORD).findall
             split.append([part if k % 2 else words(part) for k, part in enumerate(self.marks.split(text) if self.marks else [text])])
         met = set(chain.from_iterable(part for parts in split for part in parts[::2]))
-        if len(self.known) + len(met) > REMEMBERED_WORDS:
-            self.known = {w: self.known[w] for w in met if w in self.known}
         new = [w for w in met if w not in self.known]
+        needed = sum(map(len, new)) * 3 + len(new) * _WORD_BYTES
+        if self.known and self.known_bytes + needed > REMEMBERED_BYTES:
+            self.forget()
+            new = list(met)
+            needed = sum(map(len, new)) * 3 + len(new) * _WORD_BYTES
         self.known.update(zip(new, self.merge(new)))
+        self.known_bytes += needed
         known = self.known.__getitem__
         mark = lambda part: self.added[part].to_bytes(4, "little")
         return [b"".join(mark(part) if k % 2 else b"".join(map(known, part)) for k, part in enumerate(parts)) for parts in split]
@@ -155,11 +166,15 @@ def encode(docs: DataFrame, vocabulary_file: str, keep: list[str]) -> DataFrame:
     name = _ship(docs.sparkSession, vocabulary_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, _, _ in text_blocks(batches):
-            ids = _vocabulary(name).encode([x or "" for x in rows.column("text").to_pylist()])
-            offsets = np.r_[0, np.cumsum([len(x) // 4 for x in ids])].astype(np.int32)
-            flat = np.frombuffer(b"".join(ids), np.int32)
-            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in keep), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))], [*keep, "ids"])
+        vocabulary = _vocabulary(name)
+        try:
+            for rows, _, _ in text_blocks(batches):
+                ids = vocabulary.encode([x or "" for x in rows.column("text").to_pylist()])
+                offsets = np.r_[0, np.cumsum([len(x) // 4 for x in ids])].astype(np.int32)
+                flat = np.frombuffer(b"".join(ids), np.int32)
+                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in keep), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))], [*keep, "ids"])
+        finally:
+            vocabulary.forget()
 
     schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep), "ids array<int>"])
     return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(run, schema)

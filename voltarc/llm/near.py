@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, new_run_folder
 from ..tables import table_path
 from .text import LOWER, NOT_BLANK, mix, span_hashes, text_blocks, text_bytes, window_hashes, window_starts, word_spans
 
@@ -102,6 +102,25 @@ def estimated_similarity(bits: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (1 - unequal / (BANDS * BAND_ROWS) - chance) / (1 - chance)
 
 
+def _likely(members: DataFrame, percent: int) -> DataFrame:
+    """Members of cells for which the packed bits of another one of their cell, of another label, promise enough similarity.
+
+    ``members`` has ``node``, ``set_hash``, ``bits``, ``label`` and ``cell``. Only these few bytes of a set travel to its cells.
+    """
+
+    def compare(cell: pa.Table) -> pa.Table:
+        group = cell.column("label").to_numpy()
+        bits = cell.column("bits").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(group), _PACKED)
+        likely = np.zeros(len(group), bool)
+        for k in range(len(group) - 1):
+            similar = (group[k + 1 :] != group[k]) & (estimated_similarity(bits[k], bits[k + 1 :]) >= percent / 100 - _MARGIN)
+            likely[k] |= similar.any()
+            likely[k + 1 :] |= similar
+        return cell.select(["node", "set_hash", "bits", "label", "cell"]).filter(pa.array(likely))
+
+    return members.groupBy("cell").applyInArrow(compare, "node long, set_hash long, bits array<long>, label long, cell long")
+
+
 def _links(docs: DataFrame, placed: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that join the groups of similar sets which meet in a cell.
 
@@ -189,9 +208,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
     live = member.join(buckets.select("x.band", "x.hub", blocks.alias("blocks")), "band").withColumn("block", F.expr("pmod(xxhash64(node), blocks)")).drop("n_shingles").checkpoint()
 
     def compared(cells: DataFrame, labels: DataFrame | None) -> DataFrame:
-        placed = cells.groupBy("node", "set_hash").agg(F.collect_set("cell").alias("cells")).join(sets.select("node", "set_hash", "bits"), ["node", "set_hash"])
-        placed = placed.withColumn("label", F.col("node")) if labels is None else placed.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        return _links(docs, placed, width, percent).checkpoint()
+        members = cells.distinct().join(sets.select("node", "set_hash", "bits"), ["node", "set_hash"])
+        members = members.withColumn("label", F.col("node")) if labels is None else members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        likely = _likely(members.select("node", "set_hash", "bits", "label", "cell"), percent)
+        placed = likely.groupBy("node", "set_hash").agg(F.collect_set("cell").alias("cells"), F.first("bits").alias("bits"), F.first("label").alias("label"))
+        candidates = f"{new_run_folder(docs.sparkSession, 'candidates')}/sets"
+        placed.write.parquet(candidates)
+        # Read back, the list has a known size: Spark broadcasts it if it is small, and then no text moves.
+        return _links(docs, docs.sparkSession.read.parquet(candidates), width, percent).checkpoint()
 
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
     cell = F.xxhash64("band", "p", "q").alias("cell")
