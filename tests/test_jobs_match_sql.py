@@ -9,7 +9,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from voltarc.plans import archive_jobs, catalog_jobs, grid_jobs, report_jobs, staging_jobs
+from voltarc.plans import archive_jobs, audit_jobs, catalog_jobs, grid_jobs, history_jobs, report_jobs, schedule_jobs, staging_jobs, upkeep_jobs
 
 TABLES = ["signal_catalog", "unit_bands", "analog_event", "analog_state", "discrete_event",
           "discrete_state", "analog_csv_lines", "analog_archive"]
@@ -71,7 +71,20 @@ PAIRS = {
     "merge_duplicate_counts": (report_jobs.merge_duplicate_counts, report_jobs.MERGE_DUPLICATE_COUNTS_SQL),
     "discrete_overflow_quarantine": (report_jobs.discrete_overflow_quarantine, report_jobs.OVERFLOW_ROWS_SQL),
     "signal_completeness": (report_jobs.signal_completeness, report_jobs.SIGNAL_COMPLETENESS_SQL),
+    "archive_month_compaction": (upkeep_jobs.archive_month_compaction, upkeep_jobs.COMPACTED_ARCHIVE_SQL),
+    "archive_time_repair": (upkeep_jobs.archive_time_repair, upkeep_jobs.REPAIRED_ARCHIVE_SQL),
+    "archive_by_year": (schedule_jobs.archive_by_year, schedule_jobs.ROWS_BY_YEAR_SQL),
+    "archive_catch_up": (schedule_jobs.archive_catch_up, schedule_jobs.CAUGHT_UP_SQL),
+    "hourly_signal_snapshot": (history_jobs.hourly_signal_snapshot, history_jobs.HOURLY_SNAPSHOT_SQL),
+    "discrete_change_log": (history_jobs.discrete_change_log, history_jobs.CHANGE_LOG_SQL),
+    "band_excursions": (history_jobs.band_excursions, history_jobs.EXCURSIONS_SQL),
+    "hourly_energy": (history_jobs.hourly_energy, history_jobs.HOURLY_ENERGY_SQL),
+    "archive_signal_days": (history_jobs.archive_signal_days, history_jobs.SIGNAL_DAYS_SQL),
+    "load_selection_audit": (audit_jobs.load_selection_audit, audit_jobs.SELECTION_AUDIT_SQL),
+    "archive_reconcile": (audit_jobs.archive_reconcile, audit_jobs.RECONCILED_SQL),
 }
+#: Columns of sums in floating point, whose last digits depend on the order of adding.
+ROUNDED = {"hourly_energy": "energy_mwh", "archive_signal_days": "mean_data"}
 
 
 @pytest.fixture(scope="module")
@@ -92,7 +105,8 @@ def test_job_matches_sql(name, spark, small_folder, duck):
     assert [c.lower() for c in got.column_names] == [c.lower() for c in expected.column_names]
     cur.register("got_rows", got)
     cur.register("expected_rows", expected)
-    missing = cur.sql("SELECT count(*) FROM (SELECT * FROM expected_rows EXCEPT ALL SELECT * FROM got_rows)").fetchall()[0][0]
-    extra = cur.sql("SELECT count(*) FROM (SELECT * FROM got_rows EXCEPT ALL SELECT * FROM expected_rows)").fetchall()[0][0]
+    columns = f"* REPLACE (round({ROUNDED[name]}, 6) AS {ROUNDED[name]})" if name in ROUNDED else "*"
+    missing = cur.sql(f"SELECT count(*) FROM (SELECT {columns} FROM expected_rows EXCEPT ALL SELECT {columns} FROM got_rows)").fetchall()[0][0]
+    extra = cur.sql(f"SELECT count(*) FROM (SELECT {columns} FROM got_rows EXCEPT ALL SELECT {columns} FROM expected_rows)").fetchall()[0][0]
     assert (missing, extra) == (0, 0), f"{name}: {missing} rows missing, {extra} unexpected"
     assert got.num_rows == expected.num_rows

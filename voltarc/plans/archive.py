@@ -39,6 +39,7 @@ from ..schemas import (
     DISCRETE_STATE,
 )
 from ..sources.layout import ARCHIVE_PARTITIONS, EVENT, STAGE_PARTITIONS, STATE, archive_side, archive_table
+from ..sources.rewrite import finish_rewrites
 from ..sources.staged import run_keys_of, staged_scan
 from ..sources.store import archive_read_schema, read_partitioned, write_partitioned
 
@@ -118,6 +119,11 @@ def archive_rows(event: DataFrame, state: DataFrame, family: str, rng: ArchiveRa
     return {"admitted": admitted, "set_aside": set_aside}
 
 
+def finish_stopped_rewrites(spark: SparkSession, archive_root: str, family: str) -> list[str]:
+    """Finish rewrites of the archive that were stopped part-way; whoever writes to it calls this first."""
+    return finish_rewrites(spark, archive_table(archive_root, family), archive_side(archive_root, family, "rewrites"))
+
+
 def archive_load(
     event: DataFrame,
     state: DataFrame,
@@ -135,6 +141,7 @@ def archive_load(
     ``layout="range"`` gives the files of a large day separate time ranges, at
     the cost of a second pass over the merge (see ``write_partitioned``).
     """
+    finish_stopped_rewrites(event.sparkSession, archive_root, family)
     keys = set(run_keys) if run_keys is not None else run_keys_of(event, state)
     parts = archive_rows(event, state, family, rng)
     schema = ARCHIVE_SCHEMAS[family]

@@ -212,9 +212,9 @@ def archive_discrete_day(spark: SparkSession, folder: str) -> DataFrame:
     return read_archive(spark, root, DISCRETE)
 
 
-def seed_archive(existing: DataFrame, root: str, family: str = ANALOG) -> None:
+def seed_archive(existing: DataFrame, root: str, family: str = ANALOG, layout: str = "rebalance") -> None:
     """Lay existing archive rows out in the archive's partitions, unchanged, repeats kept."""
-    write_partitioned(arc.with_partition_keys(existing), archive_table(root, family), ARCHIVE_PARTITIONS, "append")
+    write_partitioned(arc.with_partition_keys(existing), archive_table(root, family), ARCHIVE_PARTITIONS, "append", layout=layout)
 
 
 def archive_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,6 +266,7 @@ def dedupe_archive(spark: SparkSession, root: str, family: str = ANALOG,
     from ..operators.reports import doubled_loads
     from ..session import ensure_checkpoint_dir
 
+    jobs.finish_stopped_rewrites(spark, root, family)
     rows = read_archive(spark, root, family)
     if first_day is not None:
         rows = rows.where(F.col("load_day") >= F.lit(first_day))

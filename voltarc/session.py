@@ -48,3 +48,9 @@ def small_side(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     bound the planner's shuffle join is used, with AQE able to split skew.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made. Never pass a path that came from a caller or from data."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

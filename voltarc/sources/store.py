@@ -24,7 +24,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ..profiles import ARCHIVE_ZSTD_LEVEL
@@ -120,6 +120,7 @@ def write_partitioned(
     required_keys: Iterable[tuple[int, date]] = (),
     cluster_by: str | None = "time",
     layout: str = "rebalance",
+    counts: tuple[Observation, list[Column]] | None = None,
 ) -> set[tuple]:
     """Write ``df`` under ``table`` partitioned by ``partitions``; returns the leaves written.
 
@@ -131,8 +132,10 @@ def write_partitioned(
     merge small ones, so file sizes follow the data without an extra pass;
     ``range`` splits by partition columns and ``cluster_by`` into disjoint
     time slices at the cost of a sampling pass; ``hash`` puts each leaf in one
-    task (only for outputs whose leaves are known to be small). Files are
-    sorted by ``cluster_by`` inside.
+    task (only for outputs whose leaves are known to be small); ``as_is``
+    leaves rows in the tasks that hold them. Files are sorted by ``cluster_by``
+    inside. ``counts`` takes an observation and its aggregates, computed while
+    the rows are written.
     ``required_keys``: (sub_sys, load_day) pairs that must exist afterwards,
     as an empty leaf when they receive no rows (for tables keyed by those two
     columns only).
@@ -146,8 +149,13 @@ def write_partitioned(
         laid_out = df.repartitionByRange(*order).sortWithinPartitions(*order)
     elif layout == "rebalance":
         laid_out = df.hint("rebalance", *partitions).sortWithinPartitions(*order)
+    elif layout == "as_is":
+        laid_out = df.sortWithinPartitions(*order)
     else:
         laid_out = df.repartition(*partitions).sortWithinPartitions(*order)
+    if counts:
+        # Behind the last shuffle, each written row is counted once, whatever tasks run again.
+        laid_out = laid_out.observe(counts[0], *counts[1])
     writer = zstd_writer(laid_out).partitionBy(*partitions)
     if mode == "replace":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.archive import with_partition_keys
-from ..plans.archive import ARCHIVE_SCHEMAS, ArchiveRange, archive_rows
+from ..plans.archive import ARCHIVE_SCHEMAS, ArchiveRange, archive_rows, finish_stopped_rewrites
 from ..profiles import ANALOG, ANALOG_SUBSYSTEMS
 from ..schemas import ANALOG_EVENT, ANALOG_READING_COLUMNS, ANALOG_STATE
 from ..sources.layout import ARCHIVE_PARTITIONS, EVENT, STATE, archive_side, archive_table, staging_kind
@@ -62,6 +62,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, archive_root: str, batch_i
         if span is None or span.lo is None:
             return
         keys = {(r.sub_sys, r.load_day) for r in admitted.select("sub_sys", "load_day").distinct().collect()}
+        finish_stopped_rewrites(spark, archive_root, ANALOG)
         existing = archived_slice(spark, archive_root, keys, span.lo, span.hi)
         fresh = admitted
         if existing is not None:
