@@ -13,7 +13,8 @@ nothing else.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 
@@ -38,6 +39,7 @@ from ..schemas import (
     DISCRETE_READING_COLUMNS,
     DISCRETE_STATE,
 )
+from ..session import read_once
 from ..sources.layout import ARCHIVE_PARTITIONS, EVENT, STAGE_PARTITIONS, STATE, archive_side, archive_table
 from ..sources.rewrite import finish_rewrites
 from ..sources.staged import run_keys_of, staged_scan
@@ -85,14 +87,36 @@ def _storable_condition(df: DataFrame, family: str):
     return ok
 
 
+def _judged(event: DataFrame, state: DataFrame, family: str, rng: ArchiveRange, aside_only: bool = False) -> DataFrame:
+    """Merged rows with the ``reason`` why they stay out of the archive, null for those that it admits.
+
+    Rows that cannot be stored keep their repeats and their values as they came; all others have a padded code.
+    """
+    cols = READING_COLUMNS[family] + STAGE_PARTITIONS
+    both = event.select(F.lit(EVENT).alias("kind"), *cols).unionByName(state.select(F.lit(STATE).alias("kind"), *cols))
+    ok, inside = _storable_condition(both, family), rng.admits_input()
+    rows = both.where(~ok | ~inside) if aside_only else both
+    # Quarantined rows get a row id so the DISTINCT that merges the other rows keeps their repeats.
+    return (
+        rows.select(
+            F.when(~ok, F.lit(QUARANTINED)).when(~inside, F.lit(OUT_OF_RANGE)).alias("reason"),
+            F.when(~ok, F.col("kind")).alias("kind"),
+            *[F.when(ok, padded_code(c)).otherwise(F.col(c)).alias(c) if c == "kks_id_signal" else F.col(c) for c in cols],
+            F.when(~ok, F.monotonically_increasing_id()).alias("_row"),
+        )
+        .distinct()
+        .drop("_row")
+    )
+
+
 def archive_rows(event: DataFrame, state: DataFrame, family: str, rng: ArchiveRange = ArchiveRange()) -> dict:
     """The archive load as DataFrames: ``admitted`` rows and ``set_aside`` rows with a reason.
 
     The range test depends only on ``time``, a column of the distinct key, so
     it is applied before the merge: the admitted rows are one filtered merge.
-    Set-aside rows come from a single pass over each input: merged rows
-    outside the range (reason ``out_of_range``, code padded) and input rows
-    that cannot be stored (reason ``quarantined``, as they came, repeats kept).
+    Set-aside rows are merged rows outside the range (reason ``out_of_range``,
+    code padded) and input rows that cannot be stored (reason ``quarantined``,
+    as they came, repeats kept). For both outputs at once use ``merged_once``.
     """
     cols = READING_COLUMNS[family] + STAGE_PARTITIONS
     ev_good, _ = _storable(event.select(*cols), family)
@@ -101,22 +125,17 @@ def archive_rows(event: DataFrame, state: DataFrame, family: str, rng: ArchiveRa
         merge_event_state(ev_good.where(rng.admits_input()), st_good.where(rng.admits_input()), READING_COLUMNS[family]),
         rng.tz,
     ).where(rng.admits())
+    return {"admitted": admitted, "set_aside": _judged(event, state, family, rng, aside_only=True)}
 
-    both = event.select(F.lit(EVENT).alias("kind"), *cols).unionByName(state.select(F.lit(STATE).alias("kind"), *cols))
-    ok = _storable_condition(both, family)
-    aside = both.where(~ok | ~rng.admits_input())
-    # Quarantined rows get a row id so the DISTINCT that merges out-of-range rows keeps their repeats.
-    set_aside = (
-        aside.select(
-            F.when(ok, F.lit(OUT_OF_RANGE)).otherwise(F.lit(QUARANTINED)).alias("reason"),
-            F.when(ok, F.lit(None).cast("string")).otherwise(F.col("kind")).alias("kind"),
-            *[F.when(ok, padded_code(c)).otherwise(F.col(c)).alias(c) if c == "kks_id_signal" else F.col(c) for c in cols],
-            F.when(ok, F.lit(None).cast("bigint")).otherwise(F.monotonically_increasing_id()).alias("_row"),
-        )
-        .distinct()
-        .drop("_row")
-    )
-    return {"admitted": admitted, "set_aside": set_aside}
+
+@contextmanager
+def merged_once(event: DataFrame, state: DataFrame, family: str, rng: ArchiveRange = ArchiveRange()) -> Iterator[dict]:
+    """The outputs of ``archive_rows`` and ``all`` rows, for as long as the context lasts, from one read and one merge of the inputs."""
+    with read_once(_judged(event, state, family, rng)) as judged:
+        admitted = with_time_normal(judged.where("reason is null"), rng.tz)
+        fields = ARCHIVE_SCHEMAS[family].fields
+        yield {"all": judged, "admitted": admitted.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields]),
+               "set_aside": judged.where("reason is not null")}
 
 
 def finish_stopped_rewrites(spark: SparkSession, archive_root: str, family: str) -> list[str]:
@@ -142,16 +161,13 @@ def archive_load(
     the cost of a second pass over the merge (see ``write_partitioned``).
     """
     finish_stopped_rewrites(event.sparkSession, archive_root, family)
-    keys = set(run_keys) if run_keys is not None else run_keys_of(event, state)
-    parts = archive_rows(event, state, family, rng)
-    schema = ARCHIVE_SCHEMAS[family]
-    write_partitioned(
-        with_partition_keys(parts["admitted"].select(*[f.name for f in schema.fields])),
-        archive_table(archive_root, family), ARCHIVE_PARTITIONS, mode, replaced_keys=keys, layout=layout,
-    )
-    side_mode = "replace" if mode == "replace" else "append"
-    write_partitioned(parts["set_aside"], archive_side(archive_root, family, "set_aside"), STAGE_PARTITIONS, side_mode,
-                      replaced_keys=keys)
+    with merged_once(event, state, family, rng) as parts:
+        keys = set(run_keys) if run_keys is not None else run_keys_of(parts["all"])
+        write_partitioned(with_partition_keys(parts["admitted"]), archive_table(archive_root, family), ARCHIVE_PARTITIONS, mode,
+                          replaced_keys=keys, layout=layout)
+        side_mode = "replace" if mode == "replace" else "append"
+        write_partitioned(parts["set_aside"], archive_side(archive_root, family, "set_aside"), STAGE_PARTITIONS, side_mode,
+                          replaced_keys=keys)
     return keys
 
 
@@ -250,8 +266,8 @@ def backfill(
             subs = list(FAMILY_SUBSYSTEMS[family])
             ev = event.where(in_chunk & F.col("sub_sys").isin(subs))
             st = state.where(in_chunk & F.col("sub_sys").isin(subs))
-            keys = run_keys_of(ev, st)
-            loaded[family] |= archive_load(ev, st, archive_root, family, "replace", rng, run_keys=keys)
+            keys = archive_load(ev, st, archive_root, family, "replace", rng)
+            loaded[family] |= keys
             if run_name:
                 record_days(spark, archive_root, family, run_name, {d for _, d in keys})
     return loaded

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..profiles import ANALOG, DISCRETE
 from ..schemas import ANALOG_EVENT, ANALOG_STATE, DISCRETE_STATE
+from ..session import read_once
 from ..sources.layout import EVENT, PAGES, STATE
 from ..sources.staged import staged_scan
 from . import staging
@@ -26,14 +27,13 @@ def run_day(spark: SparkSession, analog_readings: DataFrame, discrete_readings:
     rows staged and the rows archived.
     """
     on_day = F.col("load_day") == F.lit(day)
-    analog = analog_readings.where(on_day)
-    discrete = discrete_readings.where(on_day)
-
-    # Subsystems 10 and 80 share one write per kind; 80 copies the pages 10 derives in the same run.
-    events = staging.analog_event_tables(analog, sub_sys=10, page_copy_to=None, days=[day])
-    snapshots = staging.analog_snapshot_tables(analog, events.tables[PAGES][0], sub_sys=80, days=[day])
-    staging.write_staging(root, events, snapshots)
-    staging.write_staging(root, staging.discrete_tables(discrete, days=[day]))
+    with read_once(analog_readings.where(on_day)) as analog:
+        # Subsystems 10 and 80 share one write per kind; 80 copies the pages 10 derives in the same run.
+        events = staging.analog_event_tables(analog, sub_sys=10, page_copy_to=None, days=[day])
+        snapshots = staging.analog_snapshot_tables(analog, events.tables[PAGES][0], sub_sys=80, days=[day])
+        staging.write_staging(root, events, snapshots)
+    with read_once(discrete_readings.where(on_day)) as discrete:
+        staging.write_staging(root, staging.discrete_tables(discrete, days=[day]))
 
     staged_counts = []
     for sub, kind, schema in ((10, EVENT, ANALOG_EVENT), (80, STATE, ANALOG_STATE)):

@@ -15,7 +15,7 @@ from ..profiles import ARCHIVE_END, ARCHIVE_START, FAMILY_SUBSYSTEMS
 from ..sources.layout import ARCHIVE_PARTITIONS, STAGE_PARTITIONS, archive_side, archive_table
 from ..sources.staged import run_keys_of
 from ..sources.store import read_partitioned, write_partitioned
-from .archive import ARCHIVE_SCHEMAS, OUT_OF_RANGE, ArchiveRange, archive_load, archive_rows, read_archive_with_partitions
+from .archive import ARCHIVE_SCHEMAS, OUT_OF_RANGE, ArchiveRange, archive_load, merged_once, read_archive_with_partitions
 
 YEARLY_PARTITIONS = ["archive_year", *ARCHIVE_PARTITIONS]
 KEPT, LOADED, MISSING = "kept", "loaded", "missing"
@@ -45,21 +45,21 @@ def archive_by_year(event: DataFrame, state: DataFrame, archive_root: str, famil
     All years are written at once, each below ``archive_year=Y``, and a rerun replaces the days that it loads. Returns the
     archived and the rejected (out of range) merged rows of each (sub_sys, year), counted while they were written.
     """
-    keys = run_keys_of(event, state)
-    groups = sorted({(sub, day.year) for sub, day in keys})
-    if not groups:
-        return {}
-    parts = archive_rows(event, state, family, rng or YearlyRange())
     year = F.year("load_day")
-
-    def counts(name: str, also: Column) -> tuple[Observation, list[Column]]:
-        return Observation(name), [F.count_if(also & (F.col("sub_sys") == s) & (year == y)).alias(f"{s}/{y}") for s, y in groups]
-
-    archived, rejected = counts("archived", F.lit(True)), counts("rejected", F.col("reason") == OUT_OF_RANGE)
-    admitted = with_partition_keys(parts["admitted"].select(*ARCHIVE_SCHEMAS[family].names)).withColumn("archive_year", year)
-    write_partitioned(admitted, archive_table(archive_root, family), YEARLY_PARTITIONS, replaced_keys=keys, counts=archived)
-    write_partitioned(parts["set_aside"], archive_side(archive_root, family, "set_aside"), STAGE_PARTITIONS, replaced_keys=keys, counts=rejected)
-    found = [x[0].get for x in (archived, rejected)]
+    with merged_once(event, state, family, rng or YearlyRange()) as parts:
+        keys = run_keys_of(parts["all"])
+        groups = sorted({(sub, day.year) for sub, day in keys})
+        if not groups:
+            return {}
+
+        def counts(name: str, also: Column) -> tuple[Observation, list[Column]]:
+            return Observation(name), [F.count_if(also & (F.col("sub_sys") == s) & (year == y)).alias(f"{s}/{y}") for s, y in groups]
+
+        archived, rejected = counts("archived", F.lit(True)), counts("rejected", F.col("reason") == OUT_OF_RANGE)
+        admitted = with_partition_keys(parts["admitted"]).withColumn("archive_year", year)
+        write_partitioned(admitted, archive_table(archive_root, family), YEARLY_PARTITIONS, replaced_keys=keys, counts=archived)
+        write_partitioned(parts["set_aside"], archive_side(archive_root, family, "set_aside"), STAGE_PARTITIONS, replaced_keys=keys, counts=rejected)
+        found = [x[0].get for x in (archived, rejected)]
     return {(s, y): tuple(x.get(f"{s}/{y}", 0) for x in found) for s, y in groups}
 
 

@@ -30,6 +30,7 @@ from ..operators.staging import (
 )
 from ..profiles import ANALOG, ANALOG_PAGE_STEP, DISCRETE
 from ..schemas import ANALOG_READING_COLUMNS, DISCRETE_READING_COLUMNS, PAGE_INDEX
+from ..session import read_once
 from ..sources.layout import EVENT, PAGES, STATE
 from ..sources.staged import run_keys_of, write_quarantine, write_stage
 
@@ -153,14 +154,17 @@ def write_staging(root: str, *parts: StagingTables) -> set[tuple[int, date]]:
 def stage_analog_events(readings: DataFrame, root: str, sub_sys: int = 10, page_copy_to: int | None = 80,
                         step: int = ANALOG_PAGE_STEP) -> dict:
     """Stage ``sub_sys`` event-first for every load day in ``readings``."""
-    return {"keys": write_staging(root, analog_event_tables(readings, sub_sys, page_copy_to, step))}
+    with read_once(readings.where(F.col("sub_sys") == sub_sys)) as rows:
+        return {"keys": write_staging(root, analog_event_tables(rows, sub_sys, page_copy_to, step))}
 
 
 def stage_analog_snapshots(readings: DataFrame, pages: DataFrame, root: str, sub_sys: int = 80) -> dict:
     """Stage ``sub_sys`` as snapshots, with an empty typed event table per day and copied pages."""
-    return {"keys": write_staging(root, analog_snapshot_tables(readings, pages, sub_sys))}
+    with read_once(readings.where(F.col("sub_sys") == sub_sys)) as rows:
+        return {"keys": write_staging(root, analog_snapshot_tables(rows, pages, sub_sys))}
 
 
 def stage_discrete(readings: DataFrame, root: str, sub_systems=(16, 85)) -> dict:
     """Stage the discrete subsystems on hourly pages, narrowed."""
-    return {"keys": write_staging(root, discrete_tables(readings, sub_systems))}
+    with read_once(readings.where(F.col("sub_sys").isin(list(sub_systems)))) as rows:
+        return {"keys": write_staging(root, discrete_tables(rows, sub_systems))}

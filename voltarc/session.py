@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,3 +56,16 @@ def delete_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that this run has made. Never pass a path that came from a caller or from data."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def read_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while several outputs are made from them, so that their source is read once.
+
+    What does not fit in memory goes to the executors' disks; parts lost with an executor are read again.
+    """
+    kept = rows.persist()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()

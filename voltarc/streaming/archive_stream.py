@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.archive import with_partition_keys
-from ..plans.archive import ARCHIVE_SCHEMAS, ArchiveRange, archive_rows, finish_stopped_rewrites
+from ..plans.archive import ARCHIVE_SCHEMAS, ArchiveRange, finish_stopped_rewrites, merged_once
 from ..profiles import ANALOG, ANALOG_SUBSYSTEMS
 from ..schemas import ANALOG_EVENT, ANALOG_READING_COLUMNS, ANALOG_STATE
 from ..sources.layout import ARCHIVE_PARTITIONS, EVENT, STATE, archive_side, archive_table, staging_kind
@@ -49,29 +49,25 @@ def archived_slice(spark: SparkSession, archive_root: str, keys, lo: int, hi: in
 def load_batch(spark: SparkSession, batch: DataFrame, archive_root: str, batch_id: int,
                rng: ArchiveRange = ArchiveRange()) -> None:
     """Archive one micro-batch of staged rows (columns of the event shape plus ``kind``)."""
-    rows = batch.where(F.col("sub_sys").isin(list(ANALOG_SUBSYSTEMS))).persist()
-    try:
-        event = rows.where(F.col("kind") == EVENT).drop("kind")
-        state = rows.where(F.col("kind") == STATE).drop("kind")
-        parts = archive_rows(event, state, ANALOG, rng)
+    rows = batch.where(F.col("sub_sys").isin(list(ANALOG_SUBSYSTEMS)))
+    event, state = (rows.where(F.col("kind") == kind).drop("kind") for kind in (EVENT, STATE))
+    with merged_once(event, state, ANALOG, rng) as parts:
         zstd_writer(parts["set_aside"]).mode("overwrite").parquet(
             f"{archive_side(archive_root, ANALOG, 'stream_set_aside')}/batch_id={batch_id}"
         )
         admitted = parts["admitted"]
-        span = admitted.agg(F.min("time").alias("lo"), F.max("time").alias("hi")).first()
-        if span is None or span.lo is None:
+        loads = admitted.groupBy("sub_sys", "load_day").agg(F.min("time").alias("lo"), F.max("time").alias("hi")).collect()
+        if not loads:
             return
-        keys = {(r.sub_sys, r.load_day) for r in admitted.select("sub_sys", "load_day").distinct().collect()}
         finish_stopped_rewrites(spark, archive_root, ANALOG)
-        existing = archived_slice(spark, archive_root, keys, span.lo, span.hi)
+        keys = {(r.sub_sys, r.load_day) for r in loads}
+        existing = archived_slice(spark, archive_root, keys, min(r.lo for r in loads), max(r.hi for r in loads))
         fresh = admitted
         if existing is not None:
             a, e = admitted.alias("a"), existing.alias("e")
             same = reduce(lambda x, y: x & y, [F.col(f"a.{c}").eqNullSafe(F.col(f"e.{c}")) for c in MATCH_COLUMNS])
             fresh = a.join(e, same, "left_anti")
         write_partitioned(with_partition_keys(fresh), archive_table(archive_root, ANALOG), ARCHIVE_PARTITIONS, "append")
-    finally:
-        rows.unpersist()
 
 
 def start_archive_stream(
