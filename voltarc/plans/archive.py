@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,7 @@ from ..schemas import (
     DISCRETE_READING_COLUMNS,
     DISCRETE_STATE,
 )
-from ..session import read_once
+from ..session import read_once, run_together
 from ..sources.layout import ARCHIVE_PARTITIONS, EVENT, STAGE_PARTITIONS, STATE, archive_side, archive_table
 from ..sources.rewrite import finish_rewrites
 from ..sources.staged import run_keys_of, staged_scan
@@ -163,11 +164,12 @@ def archive_load(
     finish_stopped_rewrites(event.sparkSession, archive_root, family)
     with merged_once(event, state, family, rng) as parts:
         keys = set(run_keys) if run_keys is not None else run_keys_of(parts["all"])
-        write_partitioned(with_partition_keys(parts["admitted"]), archive_table(archive_root, family), ARCHIVE_PARTITIONS, mode,
-                          replaced_keys=keys, layout=layout)
         side_mode = "replace" if mode == "replace" else "append"
-        write_partitioned(parts["set_aside"], archive_side(archive_root, family, "set_aside"), STAGE_PARTITIONS, side_mode,
-                          replaced_keys=keys)
+        run_together(
+            lambda: write_partitioned(with_partition_keys(parts["admitted"]), archive_table(archive_root, family), ARCHIVE_PARTITIONS, mode,
+                                      replaced_keys=keys, layout=layout),
+            lambda: write_partitioned(parts["set_aside"], archive_side(archive_root, family, "set_aside"), STAGE_PARTITIONS, side_mode,
+                                      replaced_keys=keys))
     return keys
 
 
@@ -254,23 +256,21 @@ def backfill(
     part-way, which replacement makes safe: no day ends missing or doubled.
     Days without input are not recorded, so rows that arrive later are loaded.
     """
-    loaded: dict[str, set] = {}
-    for family, (event, state) in inputs.items():
+    def load(family: str) -> set[tuple[int, date]]:
+        event, state = inputs[family]
         done = completed_days(spark, archive_root, family, run_name) if run_name else set()
         pending = [d for d in _days(first_day, last_day) if d not in done]
         size = days_per_pass or max(1, len(pending))
-        loaded[family] = set()
+        loaded = set()
         for i in range(0, len(pending), size):
-            chunk = pending[i:i + size]
-            in_chunk = F.col("load_day").isin(chunk)
-            subs = list(FAMILY_SUBSYSTEMS[family])
-            ev = event.where(in_chunk & F.col("sub_sys").isin(subs))
-            st = state.where(in_chunk & F.col("sub_sys").isin(subs))
-            keys = archive_load(ev, st, archive_root, family, "replace", rng)
-            loaded[family] |= keys
+            wanted = F.col("load_day").isin(pending[i:i + size]) & F.col("sub_sys").isin(list(FAMILY_SUBSYSTEMS[family]))
+            keys = archive_load(event.where(wanted), state.where(wanted), archive_root, family, "replace", rng)
+            loaded |= keys
             if run_name:
                 record_days(spark, archive_root, family, run_name, {d for _, d in keys})
-    return loaded
+        return loaded
+
+    return dict(zip(inputs, run_together(*(partial(load, family) for family in inputs))))
 
 
 def load_report(spark: SparkSession, archive_root: str, family: str, keys: Iterable[tuple[int, date]]) -> DataFrame:

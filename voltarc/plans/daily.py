@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..profiles import ANALOG, DISCRETE
 from ..schemas import ANALOG_EVENT, ANALOG_STATE, DISCRETE_STATE
-from ..session import read_once
+from ..session import read_once, run_together
 from ..sources.layout import EVENT, PAGES, STATE
 from ..sources.staged import staged_scan
 from . import staging
@@ -27,13 +28,19 @@ def run_day(spark: SparkSession, analog_readings: DataFrame, discrete_readings:
     rows staged and the rows archived.
     """
     on_day = F.col("load_day") == F.lit(day)
-    with read_once(analog_readings.where(on_day)) as analog:
-        # Subsystems 10 and 80 share one write per kind; 80 copies the pages 10 derives in the same run.
-        events = staging.analog_event_tables(analog, sub_sys=10, page_copy_to=None, days=[day])
-        snapshots = staging.analog_snapshot_tables(analog, events.tables[PAGES][0], sub_sys=80, days=[day])
-        staging.write_staging(root, events, snapshots)
-    with read_once(discrete_readings.where(on_day)) as discrete:
-        staging.write_staging(root, staging.discrete_tables(discrete, days=[day]))
+
+    def stage_analog() -> None:
+        with read_once(analog_readings.where(on_day)) as analog:
+            # Subsystems 10 and 80 share one write per kind; 80 copies the pages 10 derives in the same run.
+            events = staging.analog_event_tables(analog, sub_sys=10, page_copy_to=None, days=[day])
+            snapshots = staging.analog_snapshot_tables(analog, events.tables[PAGES][0], sub_sys=80, days=[day])
+            staging.write_staging(root, events, snapshots)
+
+    def stage_discrete() -> None:
+        with read_once(discrete_readings.where(on_day)) as discrete:
+            staging.write_staging(root, staging.discrete_tables(discrete, days=[day]))
+
+    run_together(stage_analog, stage_discrete)
 
     staged_counts = []
     for sub, kind, schema in ((10, EVENT, ANALOG_EVENT), (80, STATE, ANALOG_STATE)):
@@ -46,8 +53,7 @@ def run_day(spark: SparkSession, analog_readings: DataFrame, discrete_readings:
         .groupBy("sub_sys", "load_day").count()
     )
 
-    for family in (ANALOG, DISCRETE):
-        archive_staged(spark, root, f"{root}/archive", family, first_day=day, last_day=day, rng=rng)
+    run_together(*(partial(archive_staged, spark, root, f"{root}/archive", family, first_day=day, last_day=day, rng=rng) for family in (ANALOG, DISCRETE)))
 
     archived = None
     for family in (ANALOG, DISCRETE):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.time import SECONDS_PER_DAY
 from ..operators.archive import with_partition_keys
 from ..profiles import ARCHIVE_END, ARCHIVE_START, FAMILY_SUBSYSTEMS
+from ..session import run_together
 from ..sources.layout import ARCHIVE_PARTITIONS, STAGE_PARTITIONS, archive_side, archive_table
 from ..sources.staged import run_keys_of
 from ..sources.store import read_partitioned, write_partitioned
@@ -57,8 +58,9 @@ def archive_by_year(event: DataFrame, state: DataFrame, archive_root: str, famil
 
         archived, rejected = counts("archived", F.lit(True)), counts("rejected", F.col("reason") == OUT_OF_RANGE)
         admitted = with_partition_keys(parts["admitted"]).withColumn("archive_year", year)
-        write_partitioned(admitted, archive_table(archive_root, family), YEARLY_PARTITIONS, replaced_keys=keys, counts=archived)
-        write_partitioned(parts["set_aside"], archive_side(archive_root, family, "set_aside"), STAGE_PARTITIONS, replaced_keys=keys, counts=rejected)
+        run_together(
+            lambda: write_partitioned(admitted, archive_table(archive_root, family), YEARLY_PARTITIONS, replaced_keys=keys, counts=archived),
+            lambda: write_partitioned(parts["set_aside"], archive_side(archive_root, family, "set_aside"), STAGE_PARTITIONS, replaced_keys=keys, counts=rejected))
         found = [x[0].get for x in (archived, rejected)]
     return {(s, y): tuple(x.get(f"{s}/{y}", 0) for x in found) for s, y in groups}
 

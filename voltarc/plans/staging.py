@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from ..operators.staging import (
 )
 from ..profiles import ANALOG, ANALOG_PAGE_STEP, DISCRETE
 from ..schemas import ANALOG_READING_COLUMNS, DISCRETE_READING_COLUMNS, PAGE_INDEX
-from ..session import read_once
+from ..session import read_once, run_together
 from ..sources.layout import EVENT, PAGES, STATE
 from ..sources.staged import run_keys_of, write_quarantine, write_stage
 
@@ -137,8 +138,6 @@ def write_staging(root: str, *parts: StagingTables) -> set[tuple[int, date]]:
                 kinds[kind] = (kinds[kind][0].unionByName(rows), kinds[kind][1] | keys)
             else:
                 kinds[kind] = (rows, set(keys))
-    for kind, (rows, keys) in kinds.items():
-        write_stage(rows, root, family, kind, keys)
     set_aside: dict[str, tuple[DataFrame, set]] = {}
     for p in parts:
         for kind, rows in p.quarantine.items():
@@ -146,8 +145,11 @@ def write_staging(root: str, *parts: StagingTables) -> set[tuple[int, date]]:
                 set_aside[kind] = (set_aside[kind][0].unionByName(rows), set_aside[kind][1] | p.keys)
             else:
                 set_aside[kind] = (rows, set(p.keys))
-    for kind, (rows, keys) in set_aside.items():
-        write_quarantine(rows, root, family, kind, keys)
+    writes = [partial(write_stage, rows, root, family, kind, keys) for kind, (rows, keys) in kinds.items()]
+    writes += [partial(write_quarantine, rows, root, family, kind, keys) for kind, (rows, keys) in set_aside.items()]
+    # The first write reads the input for all of them.
+    writes[0]()
+    run_together(*writes[1:])
     return set().union(*[p.keys for p in parts])
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,3 +70,13 @@ def read_once(rows: DataFrame) -> Iterator[DataFrame]:
         yield kept
     finally:
         kept.unpersist()
+
+
+def run_together(*steps: Callable[[], object]) -> list:
+    """Run independent jobs at the same time, so that small ones don't leave the cluster idle; returns their results.
+
+    All steps end before an error of one of them is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        started = [pool.submit(step) for step in steps]
+    return [x.result() for x in started]
