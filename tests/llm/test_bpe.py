@@ -36,5 +36,8 @@ def test_round_trip_in_tables(spark, library):
     tokens = encode(docs, default_vocabulary(), ["doc_id"])
     got = {r.doc_id: r.text for r in decode(tokens, default_vocabulary()).collect()}
     assert got == dict(enumerate(texts)) | {-1: ""}
+    restored = encode(docs, default_vocabulary(), ["doc_id"], restore=True).select("doc_id", "restored").collect()
+    assert dict(map(tuple, restored)) == got
+    assert encode(docs.limit(0), default_vocabulary(), ["doc_id"], restore=True).count() == 0
     cut = spark.createDataFrame([([1] + library.encode("🎉").ids[:1],), (None,)], "ids array<int>")
     assert [r.text for r in decode(cut, default_vocabulary()).collect()] == [library.decode([1] + library.encode("🎉").ids[:1]), ""]

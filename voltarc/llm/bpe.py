@@ -161,9 +161,13 @@ def _ship(spark: SparkSession, vocabulary_file: str) -> str:
     return vocabulary_file.rstrip("/").rpartition("/")[2]
 
 
-def encode(docs: DataFrame, vocabulary_file: str, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of each document and ``ids``, the tokens of its whole text. A null text has none."""
+def encode(docs: DataFrame, vocabulary_file: str, keep: list[str], restore: bool = False) -> DataFrame:
+    """The columns ``keep`` of each document and ``ids``, the tokens of its whole text. A null text has none.
+
+    With ``restore`` the same task decodes them at once, into ``restored``, which spares a second pass through Python.
+    """
     name = _ship(docs.sparkSession, vocabulary_file)
+    added = {"ids": "array<int>"} | ({"restored": "string"} if restore else {})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(name)
@@ -172,11 +176,14 @@ def encode(docs: DataFrame, vocabulary_file: str, keep: list[str]) -> DataFrame:
                 ids = vocabulary.encode([x or "" for x in rows.column("text").to_pylist()])
                 offsets = np.r_[0, np.cumsum([len(x) // 4 for x in ids])].astype(np.int32)
                 flat = np.frombuffer(b"".join(ids), np.int32)
-                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in keep), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))], [*keep, "ids"])
+                made = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))]
+                if restore:
+                    made.append(vocabulary.decode(flat, offsets))
+                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in keep), *made], [*keep, *added])
         finally:
             vocabulary.forget()
 
-    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep), "ids array<int>"])
+    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep), *(f"{c} {kind}" for c, kind in added.items())])
     return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(run, schema)
 
 
@@ -207,6 +214,6 @@ def tokenized_documents(spark: SparkSession, folder: str, vocabulary_file: str |
     ``vocabulary_file`` defaults to ``byte_bpe_50k.json`` in the folder that the environment variable ``TOKENIZER_DIR`` names.
     """
     file = vocabulary_file or default_vocabulary()
-    tokens = encode(spark.read.parquet(table_path(folder, "documents")), file, ["doc_id"])
-    counted = tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), "ids")
-    return decode(counted, file).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    tokens = encode(spark.read.parquet(table_path(folder, "documents")), file, ["doc_id"], restore=True)
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                         F.sha2("restored", 256).alias("decoded_sha256"))
