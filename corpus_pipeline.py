@@ -57,11 +57,9 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``tokens``, and whether decoding them gives the text back."""
-    file = bpe.default_vocabulary()
-    texts = docs.select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
-    encoded = bpe.encode(texts, file, ["doc_id", "digest"]).withColumn("tokens", F.col("ids"))
-    decoded = bpe.decode(encoded, file)
-    return decoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens", (F.sha2("text", 256) == F.col("digest")).alias("restorable"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    encoded = bpe.encode(texts, bpe.default_vocabulary(), ["doc_id", "text"], restore=True)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.col("ids").alias("tokens"), (F.col("restored") == F.col("text")).alias("restorable"))
 
 
 STAGES = [
