@@ -21,7 +21,7 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from .plans import archive, daily, staging
+from .plans import archive, daily, staging, upkeep
 from .profiles import ANALOG, ARCHIVE_END, ARCHIVE_START, DISCRETE
 from .schemas import ANALOG_EVENT, ANALOG_STATE, DISCRETE_EVENT_RAW, DISCRETE_STATE_RAW, PAGE_INDEX
 from .sources.layout import PAGES
@@ -70,6 +70,11 @@ def parse_args(argv=None) -> argparse.Namespace:
     b.add_argument("--run-name", default=None)
     b.add_argument("--days-per-pass", type=int, default=None)
 
+    c = sub.add_parser("compact", help="pack the small files of one archived month into fewer larger ones")
+    c.add_argument("--archive", required=True)
+    c.add_argument("--family", choices=[ANALOG, DISCRETE], required=True)
+    c.add_argument("--month", required=True, type=lambda text: date.fromisoformat(f"{text}-01"), help="such as 2025-10")
+
     for command in (d, a, b):
         command.add_argument("--archive-start", type=datetime.fromisoformat, default=ARCHIVE_START, help="first instant the archive admits (UTC)")
         command.add_argument("--archive-end", type=datetime.fromisoformat, default=ARCHIVE_END, help="first instant after the archive's range (UTC)")
@@ -96,6 +101,9 @@ def main(argv=None) -> None:
         keys = archive.archive_staged(spark, args.root, args.archive, args.family, first_day=args.first,
                                       last_day=args.last, mode=args.mode, rng=rng)
         archive.load_report(spark, args.archive, args.family, keys).show(truncate=False)
+    elif args.command == "compact":
+        leaves = upkeep.compact_month(spark, args.archive, args.family, args.month.year, args.month.month)
+        print(f"rewrote {len(leaves)} partitions")
     elif args.command == "backfill":
         event = spark.read.schema(READ_SCHEMAS[(args.family, "event")]).parquet(args.event)
         state = spark.read.schema(READ_SCHEMAS[(args.family, "state")]).parquet(args.state)
