@@ -141,3 +141,19 @@ def test_read_files_gives_numbered_lines(spark, work_root):
         fh.write(ODD_LINES[0] + "\r\n" + ODD_LINES[2] + "\n")
     got = sorted((r.line_no, r.line.rstrip("\r")) for r in csv_files.read_csv_lines(spark, folder).collect())
     assert got == [(1, ODD_LINES[0]), (2, ODD_LINES[2])]
+
+
+def test_lines_of_split_files_keep_their_numbers(spark, tmp_path):
+    texts = {"long.csv": "".join(f"line {k}{' ' * (k % 90)}\r\n" if k % 9 else "\n" for k in range(3000)), "open.csv": "a\nb", "one.csv": "\n", "none.csv": ""}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        lines = csv_files.read_csv_lines(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() > 5
+        got = sorted(map(tuple, lines.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    want = [(name, k, line) for name, text in texts.items() for k, line in enumerate(text.removesuffix("\n").split("\n") if text else [], 1)]
+    assert got == sorted(want)

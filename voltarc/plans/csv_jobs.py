@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import ANALOG_READING, CSV_LINES
-from ..session import new_run_folder
+from ..session import new_run_folder, read_once
 from ..sources import csv_files
 from ..sources.store import zstd_writer
 from ..tables import read_table
@@ -24,12 +24,11 @@ LOADED_SCHEMA = StructType(
 
 def load_lines(lines: DataFrame, root: str, whole_files: bool) -> DataFrame:
     """Append the good rows to ``<root>/event`` and the bad ones to ``<root>/quarantine``; return the table."""
-    if whole_files:
-        good, bad = csv_files.csv_bulk_load(lines)
-    else:
-        good, bad = csv_files.csv_quarantine_load(lines)
-    zstd_writer(good).mode("append").parquet(f"{root}/event")
-    zstd_writer(bad).mode("append").parquet(f"{root}/quarantine")
+    split = csv_files.split_good_bad_files if whole_files else csv_files.split_good_bad
+    with read_once(csv_files.parse_lines(lines)) as parsed:
+        good, bad = split(parsed)
+        zstd_writer(good).mode("append").parquet(f"{root}/event")
+        zstd_writer(bad).mode("append").parquet(f"{root}/quarantine")
     return lines.sparkSession.read.schema(LOADED_SCHEMA).parquet(f"{root}/event")
 
 

@@ -1,14 +1,14 @@
 """Headerless CSV files of analog readings: lines, parsing, loads and quarantine.
 
-Files are read whole (``wholetext``), one row per file, and split into
-numbered lines, so line numbers are exact however the cluster splits input;
-reading files whole is safe because each file is one day's small chunk.
+Large files are cut into blocks that different tasks read. A line's number is
+its place within its block plus the lines of the file's earlier blocks, so it
+is exact however the cluster splits the input.
 Parsing uses only built-in expressions (see ``functions.csv_fields``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.csv_fields import (
@@ -18,19 +18,21 @@ from ..functions.csv_fields import (
     value_ok,
     without_line_end,
 )
-from ..session import small_side
+from ..session import new_run_folder, small_side
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """(file_name, line_no, line) of every line of the CSV files under ``path``."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
-        F.split("value", "\n", -1).alias("_pieces"),
-    )
-    pieces = files.select("file_name", F.size("_pieces").alias("_n"), F.posexplode("_pieces").alias("pos", "line"))
-    # A file ending in a newline yields one empty piece after it that is not a line.
-    trailing = (F.col("pos") == F.col("_n") - 1) & (F.col("line") == "")
-    return pieces.where(~trailing).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    block = ["_file", "_block"]
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"), F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_id"))
+    counts = lines.groupBy(*block).agg(F.count("*").alias("_n"), F.min("_id").alias("_first"))
+    earlier = F.sum("_n").over(Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
+    starts = f"{new_run_folder(spark, 'csv_blocks')}/starts"
+    counts.select(*block, (F.coalesce(earlier, F.lit(0)) - F.col("_first") + 1).alias("_start")).write.parquet(starts)
+    # Read back, the one row for each block has a known size: Spark broadcasts it if it is small, and then no line moves.
+    return lines.join(spark.read.parquet(starts), block).select("file_name", (F.col("_id") + F.col("_start")).alias("line_no"), "line")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -75,12 +77,16 @@ def csv_quarantine_load(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def csv_bulk_load(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows of files without a bad line, bad files with their first bad line): all or nothing per file.
+    """(rows of files without a bad line, bad files with their first bad line): all or nothing per file."""
+    return split_good_bad_files(parse_lines(lines))
+
+
+def split_good_bad_files(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The outputs of ``csv_bulk_load`` from parsed lines.
 
     The set of bad files is aggregated with a map-side partial step and
     joined back by file name; it is broadcast only when its count is small.
     """
-    parsed = parse_lines(lines)
     bad_lines = parsed.where(F.col("reason").isNotNull())
     first_bad = bad_lines.groupBy("file_name").agg(
         F.min(F.struct("line_no", "reason")).alias("_first"), F.count("*").cast("bigint").alias("bad_lines")
