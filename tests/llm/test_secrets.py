@@ -1,6 +1,7 @@
 """Secret spans, assignments through other names, and redaction. All credentials are made up for these tests."""
 
 import re
+import time
 
 from voltarc.llm.secrets import find_spans, redact, redact_secrets, scan_secrets
 
@@ -60,3 +61,15 @@ def test_tables(spark):
     assert sorted((x.doc_id, len(x.found)) for x in scan_secrets(docs).collect()) == [(1, 0), (2, 0), (3, 1), (3, 1)]
     assert [x.text for x in redact_secrets(docs).orderBy("doc_id").collect()] == [None, "", "token=[removed]", "token=[removed]"]
     assert redact_secrets(docs.limit(0)).columns == docs.columns
+
+
+def test_literals_in_very_long_texts():
+    # Made-up settings: a pattern covers every other value, the phrases are found as literals only.
+    pairs = 50_000
+    text = "".join(f'token = "q7Zr91Lm{k:06}"\ndb_pwd = "q7 Zr91 Lm{k:06}"\n' for k in range(pairs))
+    began = time.monotonic()
+    spans = find_spans(text)
+    assert time.monotonic() - began < 30
+    assert [kind for _, kind, _, _ in spans] == [0, 3] * pairs
+    covering = [x for x in spans if x[1] < 3][:300]
+    assert not any(s <= x[0] and x[2] <= e for x in spans[:600] if x[1] == 3 for s, _, e, _ in covering)

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -82,8 +84,10 @@ def find_spans(text: str, least_score: float = 0.8) -> list[Span]:
     spans += [(m.start(), 1, m.end(), m.start()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 16]
     spans += [(m.start(), 2, m.end(), m.start()) for m in _HEX.finditer(text)]
     if "=" in text or ":" in text:
-        taken = list(spans)
-        spans += [x for x in _literals(text, least_score) if not any(s <= x[0] and x[2] <= e for s, _, e, _ in taken)]
+        taken = sorted(spans)
+        starts, reach = [s for s, _, _, _ in taken], [0, *accumulate((e for _, _, e, _ in taken), max)]
+        # One of the spans that start no later covers the literal if the farthest end among them does.
+        spans += [x for x in _literals(text, least_score) if reach[bisect_right(starts, x[0])] < x[2]]
     return sorted(spans)
 
 
