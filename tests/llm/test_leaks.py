@@ -51,3 +51,10 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert [(x.n_words, x.n_hit) for x in find_leaks(docs, none).collect()] == [(3, 0)]
     assert find_leaks(docs.limit(0), none).count() == 0
+
+
+def test_long_runs_of_equal_words(spark):
+    docs = spark.createDataFrame([(1, "0 " * 100_000), (2, "x " + "0 " * 499 + "y"), (3, "0 1 " * 50_000)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "0 " * 500), (2, "1 0 " * 250), (3, "z " + "0 " * 30)], "item_id long, text string")
+    got = {x.doc_id: (x.n_hit, x["items"], x.longest_match, x.longest_at) for x in find_leaks(docs, items).collect()}
+    assert got == {1: (100_000, ["1", "3"], 500, 0), 2: (499, ["1", "3"], 499, 1), 3: (100_000, ["2"], 500, 1)}

@@ -24,6 +24,9 @@ from .text import LETTER_OR_DIGIT, LOWER, covered, span_hashes, sums_by_row, tex
 _RESULT = "n_words long, n_hit long, items array<string>, longest_match long, longest_at long, hits binary"
 _ADDED = [x.split()[0] for x in _RESULT.split(", ")]
 
+#: Matches are extended in lots of about this many.
+_PAIRS = 1 << 19
+
 
 @dataclass
 class _Items:
@@ -111,10 +114,10 @@ class _Shard:
         at = np.minimum(np.searchsorted(self.known, words), len(self.known) - 1)
         return np.where(self.known[at] == words, at + 1, -1)
 
-    def common(self, at: np.ndarray, query: np.ndarray, start: np.ndarray, limit: np.ndarray) -> np.ndarray:
-        """How many words the suffixes at ``at`` and the query's at ``start`` share, up to ``limit``."""
-        length = np.zeros(len(at), np.int64)
-        live = np.flatnonzero((limit > 0) & (at < len(self.last)))
+    def common(self, at: np.ndarray, query: np.ndarray, start: np.ndarray, limit: np.ndarray, known: int = 0) -> np.ndarray:
+        """How many words the suffixes at ``at`` and the query's at ``start`` share, up to ``limit``; they share the first ``known``."""
+        length = np.full(len(at), known)
+        live = np.flatnonzero((limit > known) & (at < len(self.last)))
         while len(live):
             k = length[live]
             same = (at[live] + k < self.last[at[live]]) & (self.words[at[live] + k] == query[start[live] + k])
@@ -138,8 +141,12 @@ class _Shard:
         return low
 
 
-def _search(rows: np.ndarray, words: np.ndarray, first: np.ndarray, items: _Items, window: int) -> tuple[np.ndarray, ...]:
-    """All places of item windows: document word, window size, item, and the length of the match from there."""
+def _search(words: np.ndarray, first: np.ndarray, items: _Items, window: int) -> tuple[np.ndarray, ...]:
+    """Which document words lie in item windows, and for each document and item that share one, places of matches.
+
+    These are the first word, the item and the length of each match, the longest among them. A match that could begin
+    one word earlier is part of a longer one and is left out, so a run of equal words costs its length, not its square.
+    """
     lengths = np.diff(items.first)
     owner = np.repeat(np.arange(len(lengths)), lengths)
     left = np.repeat(items.first[1:], lengths) - np.arange(len(owner))
@@ -150,10 +157,42 @@ def _search(rows: np.ndarray, words: np.ndarray, first: np.ndarray, items: _Item
     start = np.flatnonzero(left >= width)
     start = start[unknown[start + width[start]] == unknown[start]]
     low, high = (shard.bound(query, start, width[start], after) for after in (False, True))
-    found = high - low
-    begin = np.repeat(start, found)
-    at = shard.order[np.repeat(low - (np.cumsum(found) - found), found) + np.arange(int(found.sum()))]
-    return at, width[begin], owner[begin], shard.common(at, query, begin, left[begin])
+    start, low, high = (x[low < high] for x in (start, low, high))
+    # The word before each place: 0 where a document begins, and a rank that no document has where an item begins.
+    before = np.r_[0, shard.words[:-2]]
+    before[first[:-1][np.diff(first) > 0]] = 0
+    ranks = len(shard.known) + 2
+    asked = np.where((left[start] < lengths[owner[start]]) & (query[start - 1] > 0), query[start - 1], ranks - 1)
+    hit, found = np.zeros(len(words), bool), [np.empty((3, 0), np.int64)]
+    for w in np.unique(width[start]):
+        mine = np.flatnonzero(width[start] == w)
+        lows, one, group = np.unique(low[mine], return_index=True, return_inverse=True)  # equal windows share their places
+        sizes = high[mine][one] - lows
+        ends = np.cumsum(sizes)
+        at = shard.order[np.arange(ends[-1]) + np.repeat(lows - ends + sizes, sizes)]
+        hit |= covered(at, int(w), len(words))
+        key = np.repeat(np.arange(len(lows)) * ranks, sizes) + before[at]
+        turn = np.argsort(key)
+        at, key = at[turn], key[turn]
+        same = group * ranks + asked[mine]
+        # Of the places of its window, each item word takes those before and after the ones with the same word before them.
+        begin = np.r_[(ends - sizes)[group], np.searchsorted(key, same, "right")]
+        count = np.r_[np.searchsorted(key, same), ends[group]] - begin
+        source = np.r_[start[mine], start[mine]]
+        for part in np.split(np.arange(len(count)), np.flatnonzero(np.diff(np.cumsum(count) // _PAIRS)) + 1):
+            n = count[part]
+            place = at[np.arange(n.sum()) + np.repeat(begin[part] - np.cumsum(n) + n, n)]
+            item = np.repeat(source[part], n)
+            found.append(_longest(first, place, owner[item], shard.common(place, query, item, left[item], int(w))))
+    return hit, *np.concatenate(found, axis=1)
+
+
+def _longest(first: np.ndarray, at: np.ndarray, item: np.ndarray, match: np.ndarray) -> np.ndarray:
+    """Place, item and length of the longest match, the first of equal ones, for each document and item."""
+    doc = np.searchsorted(first, at, "right")
+    turn = np.lexsort((at, -match, item, doc))
+    doc, rows = doc[turn], np.stack([at, item, match])[:, turn]
+    return rows[:, np.r_[True, (doc[1:] != doc[:-1]) | (rows[1, 1:] != rows[1, :-1])][: len(at)]]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, keep: list[str] | None = None,
@@ -201,10 +240,8 @@ def _marks(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, items: _
     begin, end, first = word_spans(data, offsets, LETTER_OR_DIGIT)
     count, size = rows.num_rows, len(begin)
     none = np.empty(0, np.int64)
-    at, width, item, match = _search(rows, span_hashes(data, begin, end), first, items, window) if size and len(items.words) else (none,) * 4
-    hit = np.zeros(size, bool)
-    for w in np.unique(width):
-        hit |= covered(at[width == w], int(w), size)
+    search = size and len(items.words)
+    hit, at, item, match = _search(span_hashes(data, begin, end), first, items, window) if search else (np.zeros(size, bool), none, none, none)
     owner = np.searchsorted(first, at, "right") - 1
     names = [set() for _ in range(count)]
     for pair in np.unique(owner * max(1, len(items.names)) + item):
