@@ -32,6 +32,13 @@ def test_templates_follow_their_labels(spark):
     assert len(judged) == len(rows)
 
 
+def test_branches_may_differ_far_below_the_host(spark):
+    deep = "/a/b/c/d/e/f/g/h/i/j"
+    rows = [("h", f"{deep}/{branch}/{k}", label) for branch, label in (("win", 1), ("news", 0)) for k in range(30)]
+    judged = template_verdicts(spark.createDataFrame(rows, "host string, path string, label int")).collect()
+    assert {(r.path.split("/")[-2], r.blocked) for r in judged} == {("win", True), ("news", False)}
+
+
 def test_visible_text():
     page = "<title>t</title><nav><a>menu</a></nav><script>var a='</p>'</script><!-- x --><article>R&amp;D <b>a</b>b<p>next</article><footer>f</footer>"
     assert [x for x in visible_text(page).split("\n") if x] == ["R&D ab", "next"]

@@ -57,37 +57,35 @@ def matching_rule(rules: list[Rule], host: Column, path: Column) -> Column:
     return F.coalesce(*tried) if tried else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def _generalised(pages: DataFrame, least_values: int, max_depth: int) -> DataFrame:
-    """Adds ``template``: the path's segments with ``*`` for variable ones, and ``**`` for what lies below ``max_depth``."""
+def _generalised(pages: DataFrame, least_values: int) -> DataFrame:
+    """Adds ``template``: all segments of the path, with ``*`` for variable ones."""
     pages = pages.withColumn("segments", F.split(F.regexp_replace("path", "^/|/$", ""), "/"))
-    levels = pages.select("host", F.posexplode(F.slice("segments", 1, max_depth)).alias("level", "segment"))
+    levels = pages.select("host", F.posexplode("segments").alias("level", "segment"))
     values = levels.groupBy("host", "level").agg(F.count("*").alias("n"), F.approx_count_distinct("segment").alias("distinct"))
     # A level is variable in a host when it has many values and few pages for each.
     varied = values.where((F.col("distinct") >= least_values) & (F.col("n") < 4 * F.col("distinct"))).groupBy("host").agg(F.collect_set("level").alias("varied"))
     wild = lambda x, k: F.when(F.coalesce(F.array_contains("varied", k), F.lit(False)) | x.rlike(_VARIABLE), "*").otherwise(x)
-    shown = F.transform(F.slice("segments", 1, max_depth), wild)
-    deeper = F.when(F.size("segments") > max_depth, F.array(F.lit("**"))).otherwise(F.array().cast("array<string>"))
-    return pages.join(varied, "host", "left").withColumn("template", F.concat(shown, deeper)).drop("segments", "varied")
+    return pages.join(varied, "host", "left").withColumn("template", F.transform("segments", wild)).drop("segments", "varied")
 
 
 def template_verdicts(pages: DataFrame, least_share: float = 0.5, prior: float = 0.1, weight: float = 5.0, z: float = 1.96,
-                      least_values: int = 20, max_depth: int = 8) -> DataFrame:
+                      least_values: int = 20) -> DataFrame:
     """Adds ``blocked`` to pages with ``host``, ``path`` and ``label`` (1 blocked, 0 allowed, null unknown).
 
     The share of a template is ``(blocked + prior * weight) / (pages + weight)``, so unlabelled pages count as
     not blocked. Siblings, equal but for their last literal segment, are merged if their ``z`` intervals lie on the same side of
     ``least_share`` or all hold it; the merged pages then decide together.
     """
-    pages = _generalised(pages, least_values, max_depth)
+    pages = _generalised(pages, least_values)
     counts = pages.groupBy("host", "template").agg(F.count("*").alias("n"), F.sum(F.coalesce("label", F.lit(0))).alias("bad"))
     share = lambda bad, n: (bad + prior * weight) / (n + weight)
     own = share(F.col("bad"), F.col("n"))
     margin = z * F.sqrt(own * (1 - own) / (F.col("n") + weight))
     side = F.when(own - margin > least_share, 1).when(own + margin < least_share, -1).otherwise(0)
-    literals = F.filter(F.sequence(F.lit(1), F.size("template")), lambda k: ~F.element_at("template", k).isin("*", "**"))
-    last = F.coalesce(F.array_max(literals), F.lit(0))
-    parent = F.transform("template", lambda x, k: F.when(k + 1 == last, "?").otherwise(x))
-    merged = counts.withColumns({"side": side, "parent": parent})
+    last = F.coalesce(F.array_max(F.transform("template", lambda x, k: F.when(x != "*", k + 1))), F.lit(0))
+    replaced = F.concat(F.slice("template", 1, F.col("last") - 1), F.array(F.lit("?")), F.slice("template", F.col("last") + 1, F.size("template")))
+    parent = F.when(F.col("last") > 0, replaced).otherwise(F.col("template"))
+    merged = counts.withColumns({"side": side, "last": last}).withColumn("parent", parent)
     pooled = merged.groupBy("host", "parent", "side").agg(F.sum("n").alias("all"), F.sum("bad").alias("all_bad"))
     verdicts = merged.join(pooled, ["host", "parent", "side"]).select("host", "template", (share(F.col("all_bad"), F.col("all")) >= least_share).alias("blocked"))
     return pages.join(verdicts, ["host", "template"])
