@@ -89,6 +89,15 @@ def test_event_to_state_is_a_filter_and_pages_are_distinct(spark):
     assert stg.distinct_time_pages(ev).count() == 2
 
 
+@pytest.mark.parametrize("stride, signals", [(1, 3), (4, 6), (6, 4), (7, 7), (9, 5), (200_000, 3)])
+def test_any_stride_matches_the_whole_grid(spark, stride, signals):
+    rows = spark.createDataFrame([(10 * j, f"s{j}") for j in range(signals)], "signal_indx long, kks_id_signal string")
+    start = grid.day_seconds(date(2025, 10, 26))
+    want = [(start + p // signals, 10 * (p % signals)) for p in range(0, 86_400 * signals, stride)]
+    got = grid.stride_sample(rows, date(2025, 10, 26), stride).select("time", "num_sign").toPandas()
+    assert sorted(zip(got.time, got.num_sign)) == want
+
+
 def test_stride_keeps_every_fifth_grid_row(spark):
     sig = catalog(spark, [("a", 10, None, "p", 10), ("b", 20, None, "p", 10)]).select("signal_indx", "kks_id_signal")
     got = grid.stride_sample(sig, date(2025, 10, 26)).collect()

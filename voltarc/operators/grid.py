@@ -107,34 +107,28 @@ def dense_ordinal(df: DataFrame, order_col: str, name: str = "ordinal") -> DataF
     )
 
 
-# Multiplicative inverses modulo 5 of the non-zero residues.
-_INVERSE_MOD_5 = {1: 1, 2: 3, 3: 2, 4: 4}
-
-
 def stride_sample(signals: DataFrame, day: date, stride: int = 5) -> DataFrame:
     """Every ``stride``-th row of the time-major one-second grid of ``signals``.
 
     Position of (tick i, signal j) is ``p = i * n + j`` with signals ordered by
     number. Rather than building the n * 86,400 grid and filtering, each signal
-    generates exactly the ticks with ``p % stride == 0``: none or all of them
-    when ``n`` is a multiple of the stride, else one residue class of ticks.
+    generates exactly the ticks with ``p % stride == 0``. With ``g`` the greatest
+    common divisor of ``n`` and the stride, these are none unless ``g`` divides
+    ``j``, else every ``stride / g``-th tick from a first one.
     """
-    if stride != 5:
-        raise ValueError("stride_sample supports a stride of 5")
+    if stride < 1:
+        raise ValueError("the stride must be at least 1")
     n = signals.count()
     if n == 0:
         return signals.sparkSession.createDataFrame([], "time_page int, time int, num_sign int, kks_id_signal string")
     ordered = dense_ordinal(signals, "signal_indx", "j")
     start = day_seconds(day)
-    r = n % stride
-    if r == 0:
-        first_tick = F.when(F.pmod(F.col("j"), F.lit(stride)) == 0, F.lit(0))
-        tick_step = 1
-    else:
-        first_tick = F.pmod(-F.col("j") * F.lit(_INVERSE_MOD_5[r]), F.lit(stride))
-        tick_step = stride
-    kept = ordered.where(first_tick.isNotNull()).withColumn("_i0", first_tick)
-    kept = spread_for(kept, SECONDS_PER_DAY // tick_step)
+    shared = math.gcd(n, stride)
+    tick_step = stride // shared
+    inverse = pow(n // shared, -1, tick_step)
+    first_tick = F.pmod(-F.pmod(F.expr(f"j div {shared}"), F.lit(tick_step)) * F.lit(inverse), F.lit(tick_step))
+    kept = ordered.where(F.col("j") % shared == 0).withColumn("_i0", first_tick).where(F.col("_i0") < SECONDS_PER_DAY)
+    kept = spread_for(kept, max(1, SECONDS_PER_DAY // tick_step))
     ticks = F.explode(F.sequence(F.col("_i0"), F.lit(SECONDS_PER_DAY - 1), F.lit(tick_step)))
     return kept.select(ticks.alias("_i"), "signal_indx", "kks_id_signal").select(
         (F.lit(start) + F.col("_i")).cast("int").alias("time_page"),
