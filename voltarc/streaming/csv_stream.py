@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..sources.csv_files import csv_quarantine_load
+from ..session import read_once
+from ..sources.csv_files import parse_lines, split_good_bad
 from ..sources.store import zstd_writer
 
 
@@ -31,21 +32,28 @@ def file_lines(files: DataFrame) -> DataFrame:
 def start_csv_stream(
     spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
     max_files_per_trigger: int | None = None, available_now: bool = True, names_from_folders: bool = False,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start loading CSV files arriving under ``source_dir``.
 
+    Each micro-batch has a fixed cost, so many small files are better bounded by
+    ``max_bytes_per_trigger`` than by their number; Spark takes one of the two.
+
     A line's ``file_name`` is the file's own name, or, with
     ``names_from_folders``, the value of the ``file_name=`` folder holding it.
     """
     reader = spark.readStream.schema("value string, file_name string" if names_from_folders else "value string")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     lines = file_lines(reader.text(source_dir, wholetext=True))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        good, bad = csv_quarantine_load(batch)
-        zstd_writer(good).mode("overwrite").parquet(f"{out_root}/good/batch_id={batch_id}")
-        zstd_writer(bad).mode("overwrite").parquet(f"{out_root}/quarantine/batch_id={batch_id}")
+        with read_once(parse_lines(batch)) as parsed:
+            good, bad = split_good_bad(parsed)
+            zstd_writer(good).mode("overwrite").parquet(f"{out_root}/good/batch_id={batch_id}")
+            zstd_writer(bad).mode("overwrite").parquet(f"{out_root}/quarantine/batch_id={batch_id}")
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
