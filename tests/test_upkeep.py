@@ -104,3 +104,9 @@ def test_tasks_follow_sizes():
     first = date(2025, 10, 1)
     sizes = {(10, 2025, 10, first + timedelta(days=k)): s for k, s in enumerate([30, 50, 40, 250, 10])}
     assert list(packed_tasks(sizes, 100).values()) == [(0, 1), (0, 1), (1, 1), (2, 3), (5, 1)]
+
+
+def test_large_leaves_are_sorted_by_several_tasks():
+    from voltarc.sources.rewrite import packed_tasks
+
+    assert packed_tasks({(10, 2025, 10, 1): 100 << 20, (10, 2025, 10, 2): 1 << 20}) == {(10, 2025, 10, 1): (0, 4), (10, 2025, 10, 2): (4, 1)}

@@ -13,8 +13,10 @@ from .archive import read_archive
 from .archive_jobs import seed_archive
 from .upkeep import compact_month, repair_times
 
-#: Tasks that appended each part of the archive; every one left a file in each leaf that it had rows of.
+#: Least number of tasks that append each part of the archive; every one leaves a file in each leaf that it has rows of.
 APPENDING_TASKS = 6
+#: Most rows that one of them sorts, about 200 MB in memory.
+APPENDED_ROWS = 1_000_000
 
 COMPACTED_ARCHIVE_SQL = """
 SELECT * FROM analog_archive
@@ -36,7 +38,8 @@ def archive_month_compaction(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(spark, "archive_month_compaction")
     loads = (read_table(spark, folder, "analog_archive"), with_time_normal(read_table(spark, folder, "analog_event").where(F.col("time").isNotNull())))
     for rows in loads:
-        seed_archive(rows.repartition(APPENDING_TASKS), root, layout="as_is")
+        tasks = max(APPENDING_TASKS, -(-rows.count() // APPENDED_ROWS))
+        seed_archive(rows.repartition(tasks, "num_sign", "time"), root, layout="as_is")
     compact_month(spark, root, ANALOG, 2025, 10)
     return read_archive(spark, root, ANALOG)
 
