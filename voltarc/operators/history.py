@@ -17,6 +17,7 @@ from ..functions.codes import comparable_code
 from ..functions.time import SECONDS_PER_DAY, to_time_normal, utc_day
 from ..profiles import DEFAULT_BAND
 from ..schemas import ANALOG_READING_COLUMNS
+from .merge import dealt_by
 
 SIGNAL = ["sub_sys", "num_sign"]
 HOUR = 3600
@@ -47,7 +48,7 @@ def hourly_snapshot(readings: DataFrame, first_hour: datetime, last_hour: dateti
 
 def _sliced(readings: DataFrame, value: Column, slice_seconds: int) -> DataFrame:
     """One ``value`` for each signal and second, with its ``slice``; all seconds of a slice are in one task."""
-    cut = readings.withColumn("slice", F.floor(F.col("time") / slice_seconds)).repartition(*SIGNAL, "slice")
+    cut = dealt_by(readings.withColumn("slice", F.floor(F.col("time") / slice_seconds)), *SIGNAL, "slice")
     return cut.groupBy(*SIGNAL, "slice", "time").agg(value)
 
 
