@@ -11,6 +11,7 @@ from ..functions.codes import code_fits, comparable_code
 from ..schemas import ANALOG_READING_COLUMNS
 from .archive import time_in_archive_range, with_time_normal
 from .catalog import select_profile_signals
+from .merge import beside_equals
 
 KEYS = ["sub_sys", "load_day"]
 
@@ -45,7 +46,7 @@ def reconcile(event: DataFrame, state: DataFrame, archived: DataFrame) -> DataFr
     due = F.when(code_fits("kks_id_signal") & time_in_archive_range(), F.lit(expected | staged)).otherwise(F.lit(staged))
     parts = [with_time_normal(df).select(*columns, due.alias("bits")) for df in (event, state)]
     rows = reduce(DataFrame.unionByName, [*parts, archived.select(*columns, F.lit(present).alias("bits"))])
-    same = rows.withColumn("kks_id_signal", comparable_code("kks_id_signal")).groupBy(*columns).agg(F.bit_or("bits").alias("bits"))
+    same = beside_equals(rows.withColumn("kks_id_signal", comparable_code("kks_id_signal")), columns).groupBy(*columns).agg(F.bit_or("bits").alias("bits"))
     has = lambda bit: F.col("bits").bitwiseAND(bit) != 0
     count = lambda cond, name: F.count_if(cond).alias(name)
     return same.groupBy(*KEYS).agg(
