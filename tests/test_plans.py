@@ -58,3 +58,20 @@ def test_month_reads_of_the_archive_prune_partitions(spark, small_folder, work_r
     assert "PartitionFilters: [isnotnull(year" in plan and "(month" in plan
     assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time,1761436800)]" in plan
     assert october.where(F.col("month") != 10).count() == 0
+
+
+def test_equal_rows_meet_before_they_are_counted(spark, small_folder):
+    from voltarc.plans import audit_jobs
+    from voltarc.plans.archive import archive_rows
+
+    ev, st = (read_table(spark, small_folder, name) for name in ("analog_event", "analog_state"))
+    for df in (archive_jobs.merge_event_state_analog(spark, small_folder), report_jobs.merge_duplicate_counts(spark, small_folder),
+               audit_jobs.archive_reconcile(spark, small_folder), archive_rows(ev, st, "analog")["set_aside"]):
+        tree = plan_of(df).split("\n\n")[0]
+        assert "Aggregate" in tree and "Aggregate" not in tree[tree.rindex("Exchange"):]
+
+
+def test_time_slices_are_not_packed_by_their_compressed_size(spark, small_folder):
+    from voltarc.plans import history_jobs
+
+    assert "REPARTITION_BY_NUM" in plan_of(history_jobs.band_excursions(spark, small_folder))
