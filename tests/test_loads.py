@@ -260,3 +260,18 @@ def test_dedupe_rewrites_only_dirty_loads_in_range(spark, work_root, small_folde
     assert after.where(late).count() == before.where(late).distinct().count()
     assert after.where(~late).exceptAll(before.where(~late)).count() == 0
     assert before.where(~late).count() == after.where(~late).count()
+
+
+def test_stream_compares_a_batch_only_with_its_own_loads(spark, work_root):
+    from pyspark.sql import Row
+
+    from voltarc.streaming.archive_stream import archived_slice, load_batch
+
+    # Made-up readings of two subsystems on two days.
+    rows = events(spark, [row(T1), row(T1 + 5)]).select(F.lit("event").alias("kind"), "*")
+    loads = [(s, date(2025, 10, d)) for s in (10, 80) for d in (26, 27)]
+    for k, (sub, day) in enumerate(loads):
+        load_batch(spark, rows.withColumns({"sub_sys": F.lit(sub), "load_day": F.lit(day)}), work_root, k)
+    spans = [Row(sub_sys=10, load_day=loads[0][1], lo=T1, hi=T1), Row(sub_sys=80, load_day=loads[1][1], lo=T1, hi=T1 + 5)]
+    found = archived_slice(spark, work_root, spans).select("sub_sys", "load_day", "time").collect()
+    assert sorted(map(tuple, found)) == [(10, loads[0][1], T1), (80, loads[1][1], T1), (80, loads[1][1], T1 + 5)]

@@ -33,17 +33,18 @@ from ..sources.store import archive_read_schema, write_partitioned, zstd_writer
 MATCH_COLUMNS = ANALOG_READING_COLUMNS + ["sub_sys", "load_day"]
 
 
-def archived_slice(spark: SparkSession, archive_root: str, keys, lo: int, hi: int) -> DataFrame | None:
-    """Archived rows of the given loads with ``lo <= time <= hi``, listing only their leaves."""
+def archived_slice(spark: SparkSession, archive_root: str, loads: list) -> DataFrame | None:
+    """Archived rows of the given loads (``sub_sys load_day lo hi``), each with ``lo <= time <= hi``, listing only their leaves."""
     table = archive_table(archive_root, ANALOG)
-    subs = ",".join(sorted({str(s) for s, _ in keys}))
-    days = ",".join(sorted({d.isoformat() for _, d in keys}))
+    subs = ",".join(sorted({str(r.sub_sys) for r in loads}))
+    days = ",".join(sorted({r.load_day.isoformat() for r in loads}))
     pattern = f"{table}/sub_sys={{{subs}}}/year=*/month=*/load_day={{{days}}}"
     try:
         rows = spark.read.schema(archive_read_schema(ARCHIVE_SCHEMAS[ANALOG])).option("basePath", table).parquet(pattern)
     except AnalysisException:
         return None
-    return rows.where(F.col("time").between(lo, hi)).select(*MATCH_COLUMNS)
+    spans = [(F.col("sub_sys") == r.sub_sys) & (F.col("load_day") == F.lit(r.load_day)) & F.col("time").between(r.lo, r.hi) for r in loads]
+    return rows.where(reduce(lambda x, y: x | y, spans)).select(*MATCH_COLUMNS)
 
 
 def load_batch(spark: SparkSession, batch: DataFrame, archive_root: str, batch_id: int,
@@ -60,8 +61,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, archive_root: str, batch_i
         if not loads:
             return
         finish_stopped_rewrites(spark, archive_root, ANALOG)
-        keys = {(r.sub_sys, r.load_day) for r in loads}
-        existing = archived_slice(spark, archive_root, keys, min(r.lo for r in loads), max(r.hi for r in loads))
+        existing = archived_slice(spark, archive_root, loads)
         fresh = admitted
         if existing is not None:
             a, e = admitted.alias("a"), existing.alias("e")
