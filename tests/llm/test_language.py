@@ -1,8 +1,11 @@
 """Held-out accuracy of the language model, and odd rows."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 
-from voltarc.llm.language import document_languages, fit_temperature, held_out, identify, train
+from voltarc.llm.language import count_texts, document_languages, fit_temperature, held_out, identify, train
 
 
 def test_held_out_accuracy(spark, small_folder):
@@ -29,3 +32,15 @@ def test_odd_rows(spark):
 def test_temperature_softens_wrong_confidence():
     logits = np.array([[4.0, 0.0]] * 10)
     assert fit_temperature(logits, np.array([0] * 7 + [1] * 3)) > 3
+
+
+def test_counting_needs_little_memory_whatever_the_batch():
+    batch = pa.RecordBatch.from_pydict({"text": [f"{k} the cat and the dog " * 80 for k in range(3000)]})
+    tracemalloc.start()
+    try:
+        (counts,) = count_texts([batch])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert max(counts.column("n").to_pylist()) == 3000
+    assert peak < 64 << 20

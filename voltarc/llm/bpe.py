@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import table_path
-from .text import text_blocks
+from .text import SMALL_BLOCK_BYTES, text_blocks
 
 #: How the byte-level pre-tokenizer splits text into words.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -172,7 +172,7 @@ def encode(docs: DataFrame, vocabulary_file: str, keep: list[str], restore: bool
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(name)
         try:
-            for rows, _, _ in text_blocks(batches):
+            for rows, _, _ in text_blocks(batches, limit=SMALL_BLOCK_BYTES):
                 ids = vocabulary.encode([x or "" for x in rows.column("text").to_pylist()])
                 offsets = np.r_[0, np.cumsum([len(x) // 4 for x in ids])].astype(np.int32)
                 flat = np.frombuffer(b"".join(ids), np.int32)

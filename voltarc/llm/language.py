@@ -8,7 +8,7 @@ from all rows it may learn from; the weights from a bounded sample of them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import table_path
-from .text import text_blocks
+from .text import SMALL_BLOCK_BYTES, text_blocks
 
 FEATURES = 1 << 15
 #: Term frequencies are shares of a text's n-grams; this brings them to a handy size.
@@ -104,25 +104,26 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(np.exp((low + high) / 2))
 
 
-def document_frequencies(texts: DataFrame) -> DataFrame:
-    """In how many texts each n-gram feature occurs: ``feature`` and ``n``."""
+def count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of the batches each n-gram feature occurs: ``feature`` and ``n``."""
+    total = np.zeros(FEATURES, np.int64)
+    for rows, _, _ in text_blocks(batches, limit=SMALL_BLOCK_BYTES):
+        grams = _ngrams(rows.column("text").to_pylist())
+        if rows.num_rows < 500:
+            seen = np.zeros((rows.num_rows + 1, FEATURES), bool)
+            for features, of in grams:
+                seen[of, features] = True
+            total += seen[:-1].sum(0)
+        else:  # many short texts
+            pairs = np.unique(np.concatenate([of * FEATURES + features for features, of in grams]))
+            total += np.bincount(pairs[pairs < rows.num_rows * FEATURES] % FEATURES, minlength=FEATURES)
+    some = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(total[some])], ["feature", "n"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(FEATURES, np.int64)
-        for rows, _, _ in text_blocks(batches):
-            seen = np.zeros((rows.num_rows + 1, FEATURES), bool) if rows.num_rows < 500 else None
-            grams = list(_ngrams(rows.column("text").to_pylist()))
-            if seen is not None:
-                for features, of in grams:
-                    seen[of, features] = True
-                total += seen[:-1].sum(0)
-            else:  # many short texts
-                pairs = np.unique(np.concatenate([of * FEATURES + features for features, of in grams]))
-                total += np.bincount(pairs[pairs < rows.num_rows * FEATURES] % FEATURES, minlength=FEATURES)
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(total[some])], ["feature", "n"])
 
-    return texts.select("text").mapInArrow(count, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n"))
+def document_frequencies(texts: DataFrame) -> DataFrame:
+    """In how many texts each n-gram feature occurs: ``feature`` and ``n``."""
+    return texts.select("text").mapInArrow(count_texts, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n"))
 
 
 def train(labelled: DataFrame, sample_rows: int = 2000) -> LanguageModel | None:
@@ -144,7 +145,7 @@ def train(labelled: DataFrame, sample_rows: int = 2000) -> LanguageModel | None:
     chosen = labelled.where(place < share[F.col("lang")])
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, _, _ in text_blocks(batches):
+        for rows, _, _ in text_blocks(batches, limit=SMALL_BLOCK_BYTES):
             found = _counts(rows.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([rows.column("lang"), pa.array([f.astype(np.int32) for f, _ in found], pa.list_(pa.int32())),
                                               pa.array([v.astype(np.float32) for _, v in found], pa.list_(pa.float32()))], ["lang", "features", "shares"])
@@ -168,7 +169,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, _, _ in text_blocks(batches):
+        for rows, _, _ in text_blocks(batches, limit=SMALL_BLOCK_BYTES):
             texts = rows.column("text").to_pylist()
             known = np.array([sent.value is not None and t is not None and any(map(str.isalpha, t)) for t in texts], bool)
             best, score = sent.value.predict(texts) if known.any() else (np.zeros(len(texts), int), np.zeros(len(texts)))

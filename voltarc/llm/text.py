@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 
 #: Texts are handled in blocks of about this many bytes; a longer text is a block of its own.
 BLOCK_BYTES = 2 << 20
+#: The same for steps that need many times a block's size in memory.
+SMALL_BLOCK_BYTES = 512 << 10
 
 _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(20).integers(1, (1 << 64) - 1, 256, dtype=np.uint64)
