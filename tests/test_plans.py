@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
 
+import pytest
+
+from voltarc import session
 from voltarc.plans import archive_jobs, csv_jobs, grid_jobs, report_jobs
 from voltarc.sources import csv_files
-from voltarc.tables import read_table
+from voltarc.tables import read_table, table_path
 
 
 def plan_of(df) -> str:
@@ -71,6 +75,23 @@ def test_equal_rows_meet_before_they_are_counted(spark, small_folder):
         assert "Aggregate" in tree and "Aggregate" not in tree[tree.rindex("Exchange"):]
 
 
+@pytest.fixture()
+def small_tasks(monkeypatch):
+    """One task for each 10 kB of input files, so that small tables count as large ones."""
+    monkeypatch.setattr(session, "TASK_FILE_BYTES", 10_000)
+    return lambda *tables: -(-sum(os.path.getsize(t) for t in tables) // 10_000)
+
+
+def test_large_loads_are_merged_by_more_tasks(spark, small_folder, small_tasks):
+    from voltarc.plans.archive import merged_once
+
+    ev, st = (read_table(spark, small_folder, name) for name in ("analog_event", "analog_state"))
+    expected = small_tasks(*(table_path(small_folder, name) for name in ("analog_event", "analog_state")))
+    assert expected > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with merged_once(ev, st, "analog") as parts:
+        assert parts["all"].rdd.getNumPartitions() == expected
+
+
 def test_time_slices_are_not_packed_by_their_compressed_size(spark, small_folder):
     from voltarc.plans import history_jobs
 
