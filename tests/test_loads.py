@@ -13,6 +13,7 @@ from voltarc.plans import archive as jobs
 from voltarc.plans import publish, staging
 from voltarc.plans.archive import read_archive
 from voltarc.schemas import ANALOG_EVENT, ANALOG_STATE, PAGE_INDEX
+from voltarc.sources import store
 from voltarc.sources.layout import EVENT, PAGES, STATE
 from voltarc.sources.staged import staged_day_scan, staged_scan
 from voltarc.streaming.archive_stream import start_archive_stream
@@ -69,6 +70,14 @@ def test_files_of_a_split_day_cover_separate_times(spark, work_root):
     assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
 
 
+def test_time_ranges_stay_small_in_large_loads(spark, work_root, monkeypatch):
+    monkeypatch.setattr(store, "RANGE_ROWS", 100)
+    ev = events(spark, [row(T1 + k) for k in range(4000)])
+    jobs.archive_load(ev, states(spark, []), work_root, "analog", layout="range")
+    counts = [r["count"] for r in read_archive(spark, work_root, "analog").groupBy(F.input_file_name()).count().collect()]
+    assert sum(counts) == 4000 and max(counts) < 300
+
+
 def test_replace_empties_a_month_the_new_load_no_longer_has(spark, work_root):
     late = 1761436800 - 40 * 86400  # a reading from September, loaded on D1
     jobs.archive_load(events(spark, [row(T1), row(late)]), states(spark, []), work_root, "analog",
